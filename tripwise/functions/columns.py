@@ -16,7 +16,11 @@ COMPANY_BY_LICENSE = {
 }
 UNKNOWN = "N/A"
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType())
+
+
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType())
+
 _MICROS_PER_SECOND = 1_000_000
 
 
@@ -73,7 +77,7 @@ def epoch_seconds(ts: str | Column) -> Column:
 
     Computed from the micro count with integer arithmetic, so it needs no session time zone and
     loses no precision."""
-    micros = F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, _col(ts).cast(T.TimestampNTZType()))
+    micros = F.timestamp_diff("MICROSECOND", _epoch_ntz(), _col(ts).cast(T.TimestampNTZType()))
     whole = micros - F.pmod(micros, F.lit(_MICROS_PER_SECOND))
     # whole is a multiple of a million, so the division is exact.
     return (whole / F.lit(_MICROS_PER_SECOND)).cast(T.LongType())
