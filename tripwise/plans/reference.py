@@ -13,8 +13,11 @@ def reference_names() -> list[str]:
     return sorted(p.stem for p in _SQL_DIR.glob("*.sql") if p.stem != "base")
 
 
+def base_sql() -> str:
+    """The shared definitions every reference query starts with."""
+    return (_SQL_DIR / "base.sql").read_text()
+
+
 def reference_sql(name: str) -> str:
     """The full reference query of a job: shared definitions, then the job's own query."""
-    base = (_SQL_DIR / "base.sql").read_text()
-    body = (_SQL_DIR / f"{name}.sql").read_text()
-    return f"{base}\n{body}"
+    return f"{base_sql()}\n{(_SQL_DIR / f'{name}.sql').read_text()}"
