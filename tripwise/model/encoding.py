@@ -100,7 +100,8 @@ def one_hot_layout(labelled: DataFrame, category_index: DataFrame) -> DataFrame:
 def assemble_features(labelled: DataFrame) -> DataFrame:
     """Each usable labelled row's feature vector as an array of doubles, with its label.
 
-    The encoders are fitted on the same rows, so the layout is the one one_hot_layout reports."""
-    usable = labelled.where(numeric_features_complete())
-    model = Pipeline(stages=feature_stages()).fit(usable)
-    return model.transform(usable).select(vector_to_array("features").alias("features"), "label")
+    Indexer and encoders are fitted on all labelled rows, so the layout is the one
+    one_hot_layout reports; rows lacking a numeric feature are then left out and assembled."""
+    *encoders, assembler = feature_stages()
+    encoded = Pipeline(stages=encoders).fit(labelled).transform(labelled.where(numeric_features_complete()))
+    return assembler.transform(encoded).select(vector_to_array("features").alias("features"), "label")
