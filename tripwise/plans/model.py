@@ -19,17 +19,26 @@ from tripwise.operators.features import label_trips
 from tripwise.plans import inputs
 from tripwise.schema import LABELLED_COLUMNS, MONTH_PARTITION
 from tripwise.sources.datasets import read_dataset, write_new_dataset
-from tripwise.storage import new_run_dir, path_exists, shared_root
+from tripwise import __version__
+from tripwise.sources.trips import TRIP_TABLES, ZONES_TABLE, table_path
+from tripwise.storage import files_signature, new_run_dir, path_exists, shared_root
 
 SCORED_COLUMNS = LABELLED_COLUMNS + ["probability", "prediction"]
 SCORED_MONTH = "2023-01"
 DRIFT_MONTHS = ("2021-01", "2023-01")
 
 
+MODEL_SETUP = f"tripwise-{__version__}-train{inputs.TRAINING_YEAR}"
+
+
 def tip_model(spark: SparkSession, data_dir: str) -> training.TrainedModel:
-    """The tuned model of the 2020 trips, trained once per distinct input and then reused."""
+    """The tuned model of the 2020 trips, trained once per distinct input and then reused.
+
+    The store key digests the source tables' files and the training setup."""
     labelled = inputs.labelled_training_year(spark, data_dir)
-    return training.load_or_train(spark, labelled, f"{shared_root(spark)}/tripwise/models")
+    sources = [table_path(data_dir, t) for t in (*TRIP_TABLES, ZONES_TABLE)]
+    key = files_signature(spark, sources, salt=MODEL_SETUP)
+    return training.load_or_train(spark, labelled, f"{shared_root(spark)}/tripwise/models", inputs_key=key)
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,3 +54,25 @@ def list_child_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
+
+
+def files_signature(spark: SparkSession, paths: list[str], salt: str = "") -> str:
+    """A digest of every file under the given paths (name, length and modification time) and
+    a salt naming what is derived from them.
+
+    Read from file-system metadata only, so it costs no Spark job; any rewrite of an input
+    changes it."""
+    import hashlib
+
+    digest = hashlib.sha256(salt.encode())
+    for path in sorted(paths):
+        fs, hpath = _fs_path(spark, path)
+        files = fs.listFiles(hpath, True)
+        entries = []
+        while files.hasNext():
+            st = files.next()
+            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+        for e in sorted(entries):
+            digest.update(e.encode())
+            digest.update(b"\n")
+    return digest.hexdigest()[:32]
