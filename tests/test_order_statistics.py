@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tripwise.operators.ranking import exact_quantiles, running_totals
+from tripwise.operators.ranking import exact_quantiles, exact_quantiles_full, running_totals
 
 PROBS = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
 
@@ -11,8 +11,9 @@ def _brute(values, p):
     return float(np.quantile(np.array(values, dtype=float), p, method="linear"))
 
 
+@pytest.mark.parametrize("method", [exact_quantiles, exact_quantiles_full])
 @pytest.mark.parametrize("segments", [1, 3, 16])
-def test_exact_quantiles_match_brute_force(spark, segments):
+def test_exact_quantiles_match_brute_force(spark, segments, method):
     rng = np.random.default_rng(7)
     groups = {
         "hot": list(rng.integers(0, 5, 500)),  # few distinct values, many repeats
@@ -24,7 +25,7 @@ def test_exact_quantiles_match_brute_force(spark, segments):
     df = spark.createDataFrame(rows, "g string, v double")
     got = {
         (r["g"], r["prob"]): r["quantile"]
-        for r in exact_quantiles(df, F.col("v"), PROBS, ["g"], segments=segments).collect()
+        for r in method(df, F.col("v"), PROBS, ["g"], segments=segments).collect()
     }
     for g, vals in groups.items():
         for p in PROBS:
@@ -51,3 +52,12 @@ def test_running_totals_equal_cumulative_sums(spark, descending):
     for v, w in order:
         total += w
         assert got[float(v)] == total
+
+
+def test_coarse_sketch_still_gives_exact_quantiles(spark):
+    rng = np.random.default_rng(5)
+    vals = rng.exponential(10.0, 3000).tolist()
+    df = spark.createDataFrame([(float(v),) for v in vals], "v double")
+    got = {r["prob"]: r["quantile"] for r in exact_quantiles(df, F.col("v"), PROBS, accuracy=20).collect()}
+    for p in PROBS:
+        assert got[p] == pytest.approx(_brute(vals, p), rel=1e-12)

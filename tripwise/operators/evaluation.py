@@ -99,13 +99,14 @@ def _ranked_scores(scored: DataFrame, label: str, score: str, group_cols=()) ->
 def roc_curve(scored: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
     """Point 0 at (0, 0), then one point per distinct score by falling score: fpr and tpr over the
     rows scoring at least that threshold. fpr is NULL without negatives, tpr without positives."""
-    ranked = _ranked_scores(scored, label, score)
+    ranked = _ranked_scores(scored, label, score).checkpoint(eager=True)
     totals = ranked.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    points = ranked.crossJoin(F.broadcast(totals)).select(
+    positives, negatives = totals.select("P").scalar(), totals.select("N").scalar()
+    points = ranked.select(
         F.col("cum_one").cast("int").alias("point"),
         F.col("score").cast("double").alias("threshold"),
-        F.try_divide(F.col("cum_neg").cast("double"), F.col("N")).alias("fpr"),
-        F.try_divide(F.col("cum_pos").cast("double"), F.col("P")).alias("tpr"),
+        F.try_divide(F.col("cum_neg").cast("double"), negatives).alias("fpr"),
+        F.try_divide(F.col("cum_pos").cast("double"), positives).alias("tpr"),
     )
     origin = totals.select(
         F.lit(0).alias("point"),

@@ -194,12 +194,13 @@ def profile_describe(df: DataFrame, quartiles: tuple[float, float, float] = (0.2
 def box_fences(values: DataFrame, value_col: str = "whole_miles", whis: float = 1.5) -> DataFrame:
     """One row: rows, q1, median, q3, iqr, and the fences q1 - whis*iqr and q3 + whis*iqr."""
     q = exact_quantiles(values, F.col(value_col), [0.25, 0.5, 0.75])
-    quarts = q.agg(
-        *[F.max(F.when(F.col("prob") == p, F.col("quantile"))).alias(n) for p, n in ((0.25, "q1"), (0.5, "median"), (0.75, "q3"))]
-    )
-    n = values.agg(F.count(F.lit(1)).alias("rows"))
+
+    def quartile(p: float):
+        return q.where(F.col("prob") == p).select("quantile").scalar()
+
     return (
-        n.crossJoin(quarts)
+        values.agg(F.count(F.lit(1)).alias("rows"))
+        .select("rows", quartile(0.25).alias("q1"), quartile(0.5).alias("median"), quartile(0.75).alias("q3"))
         .withColumn("iqr", F.col("q3") - F.col("q1"))
         .withColumn("low_fence", F.col("q1") - whis * F.col("iqr"))
         .withColumn("high_fence", F.col("q3") + whis * F.col("iqr"))
@@ -212,34 +213,32 @@ def whole_mile_values(landing: DataFrame) -> DataFrame:
 
 def boxplot_stats(values: DataFrame, value_col: str = "whole_miles", whis: float = 1.5) -> DataFrame:
     """Quartiles and whisker ends: the furthest data values within the fences."""
-    fences = box_fences(values, value_col, whis)
+    fences = box_fences(values, value_col, whis).checkpoint(eager=True)
     counts = value_counts(values, F.col(value_col))
     v = F.col("value")
-    ends = counts.crossJoin(F.broadcast(fences.select("low_fence", "high_fence"))).agg(
-        F.min(F.when(v >= F.col("low_fence"), v)).alias("lower_whisker"),
-        F.max(F.when(v <= F.col("high_fence"), v)).alias("upper_whisker"),
+    low, high = fences.select("low_fence").scalar(), fences.select("high_fence").scalar()
+    ends = counts.agg(
+        F.min(F.when(v >= low, v)).alias("lower_whisker"),
+        F.max(F.when(v <= high, v)).alias("upper_whisker"),
     )
-    return fences.crossJoin(ends).select(
+    return fences.select(
         "rows",
         "q1",
         "median",
         "q3",
         "iqr",
-        F.col("lower_whisker").cast("bigint").alias("lower_whisker"),
-        F.col("upper_whisker").cast("bigint").alias("upper_whisker"),
+        ends.select(F.col("lower_whisker").cast("bigint")).scalar().alias("lower_whisker"),
+        ends.select(F.col("upper_whisker").cast("bigint")).scalar().alias("upper_whisker"),
     )
 
 
 def boxplot_outliers(values: DataFrame, value_col: str = "whole_miles", whis: float = 1.5) -> DataFrame:
     """Distinct values strictly beyond the fences, with their row counts."""
-    fences = box_fences(values, value_col, whis)
+    fences = box_fences(values, value_col, whis).checkpoint(eager=True)
     counts = value_counts(values, F.col(value_col))
     v = F.col("value")
-    return (
-        counts.crossJoin(F.broadcast(fences.select("low_fence", "high_fence")))
-        .where((v < F.col("low_fence")) | (v > F.col("high_fence")))
-        .select(v.alias(value_col), F.col("n").alias("trips"))
-    )
+    low, high = fences.select("low_fence").scalar(), fences.select("high_fence").scalar()
+    return counts.where((v < low) | (v > high)).select(v.alias(value_col), F.col("n").alias("trips"))
 
 
 def histogram(values: DataFrame, value_col: str = "whole_miles") -> DataFrame:

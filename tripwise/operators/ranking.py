@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripwise.operators.joins import broadcast_if_small
+from tripwise.operators.joins import LOCAL_ROWS, broadcast_if_small
 
 _SEG = "_segment"
 
@@ -68,50 +68,154 @@ def value_counts(df: DataFrame, value: Column, group_cols: list[str] | tuple[str
     )
 
 
-def exact_quantiles(
+def _fixed(df: DataFrame) -> DataFrame:
+    """A small table frozen for reuse: a local relation when tiny, else a reliable checkpoint, so
+    every later use sees the same rows even if its source is not deterministic."""
+    head = df.limit(LOCAL_ROWS + 1).collect()
+    if len(head) <= LOCAL_ROWS:
+        return F.broadcast(df.sparkSession.createDataFrame(head, df.schema))
+    return df.checkpoint(eager=True)
+
+
+def _select_ranks(ranked: DataFrame, targets: DataFrame, keys: list[str]) -> DataFrame:
+    """Interpolated value per target from ranked value counts (value, n, before, cum_n) and
+    targets (keys, h, r_lo, r_hi, frac) whose ranks are relative to the ranked rows."""
+    t = broadcast_if_small(targets).alias("t")
+    r = ranked.alias("r")
+    hit_lo = (F.col("r.before") <= F.col("t.r_lo")) & (F.col("t.r_lo") < F.col("r.cum_n"))
+    hit_hi = (F.col("r.before") <= F.col("t.r_hi")) & (F.col("t.r_hi") < F.col("r.cum_n"))
+    cond = _and([F.col(f"t.{k}").eqNullSafe(F.col(f"r.{k}")) for k in keys] + [hit_lo | hit_hi])
+    joined = r.join(t, on=cond, how="inner").select(
+        *[F.col(f"t.{k}").alias(k) for k in keys],
+        F.col("t.frac").alias("frac"),
+        F.when(hit_lo, F.col("r.value")).cast("double").alias("v_lo"),
+        F.when(hit_hi, F.col("r.value")).cast("double").alias("v_hi"),
+    )
+    return joined.groupBy(*keys).agg(
+        (F.max("v_lo") + F.first("frac") * (F.max("v_hi") - F.max("v_lo"))).alias("quantile")
+    )
+
+
+def _rank_targets(totals: DataFrame, keys: list[str], offset: str | None = None) -> DataFrame:
+    """0-based ranks floor(h) and ceil(h) of h = prob * (total - 1), minus an optional offset."""
+    h = F.col("prob") * (F.col("total") - 1)
+    shift = F.col(offset) if offset else F.lit(0)
+    return totals.select(
+        *keys,
+        (F.floor(h) - shift).alias("r_lo"),
+        (F.ceil(h) - shift).alias("r_hi"),
+        (h - F.floor(h)).alias("frac"),
+    )
+
+
+def exact_quantiles_full(
     df: DataFrame,
     value: Column,
     probs: list[float],
     group_cols: list[str] | tuple[str, ...] = (),
     segments: int | None = None,
 ) -> DataFrame:
-    """Exact quantiles by linear interpolation between order statistics at rank p(n-1), 0-based.
-
-    NULL values are ignored (map NaN to NULL first if NaN should be). Returns one row per group
-    and p: group columns, ``prob`` and ``quantile``; groups without values give no rows."""
+    """Exact quantiles by ranking every distinct value of every group."""
+    if not group_cols:
+        return _ungrouped(exact_quantiles_full, df, value, probs, segments)
     groups = list(group_cols)
     counts = value_counts(df, value, groups)
     ranked = running_totals(counts, "value", ["n"], groups, segments=segments).withColumn(
         "before", F.col("cum_n") - F.col("n")
     )
-    totals = counts.groupBy(*groups).agg(F.sum("n").alias("total"))
     p = F.explode(F.array(*[F.lit(float(x)) for x in probs])).alias("prob")
-    targets = (
-        totals.select(*groups, "total", p)
-        .withColumn("h", F.col("prob") * (F.col("total") - 1))
-        .withColumn("r_lo", F.floor("h"))
-        .withColumn("r_hi", F.ceil("h"))
+    totals = counts.groupBy(*groups).agg(F.sum("n").alias("total")).select(*groups, "total", p)
+    targets = _rank_targets(totals, groups + ["prob"])
+    exploded = ranked.select("*", p)
+    return _select_ranks(exploded, targets, groups + ["prob"])
+
+
+def exact_quantiles(
+    df: DataFrame,
+    value: Column,
+    probs: list[float],
+    group_cols: list[str] | tuple[str, ...] = (),
+    segments: int | None = None,
+    accuracy: int = 10_000,
+) -> DataFrame:
+    """Exact quantiles by linear interpolation between order statistics at rank p(n-1), 0-based.
+
+    NULL values are ignored (map NaN to NULL first if NaN should be). Returns one row per group
+    and p: group columns, ``prob`` and ``quantile``; groups without values give no rows.
+
+    A quantile sketch first brackets every target rank between two values whose ranks differ by
+    a few thousandths of n. Rows below a bracket are only counted; rows inside it are ranked
+    exactly. So only a thin band of each group is shuffled and sorted, however many distinct values
+    the column has (timestamps, waits). If a bracket ever misses its target, every value is ranked
+    instead."""
+    if not group_cols:
+        return _ungrouped(exact_quantiles, df, value, probs, segments, accuracy)
+    groups = list(group_cols)
+    data = df.select(*groups, value.alias("value")).where(F.col("value").isNotNull())
+    margin = 3.0 / accuracy
+    lows = [max(float(p) - margin, 0.0) for p in probs]
+    highs = [min(float(p) + margin, 1.0) for p in probs]
+    sketch = data.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("total"),
+        F.percentile_approx("value", lows + highs, accuracy).alias("b"),
     )
-    t = broadcast_if_small(targets).alias("t")
-    r = ranked.alias("r")
-    cond = [F.col(f"t.{g}").eqNullSafe(F.col(f"r.{g}")) for g in groups]
-    hit_lo = (F.col("r.before") <= F.col("t.r_lo")) & (F.col("t.r_lo") < F.col("r.cum_n"))
-    hit_hi = (F.col("r.before") <= F.col("t.r_hi")) & (F.col("t.r_hi") < F.col("r.cum_n"))
-    cond_all = cond + [hit_lo | hit_hi]
-    joined = r.join(t, on=_and(cond_all), how="inner").select(
-        *[F.col(f"t.{g}").alias(g) for g in groups],
-        F.col("t.prob").alias("prob"),
-        F.col("t.h").alias("h"),
-        F.col("t.r_lo").alias("r_lo"),
-        F.when(hit_lo, F.col("r.value")).alias("v_lo"),
-        F.when(hit_hi, F.col("r.value")).alias("v_hi"),
+    k = len(probs)
+    bands = _fixed(
+        sketch.select(
+            *groups,
+            "total",
+            F.inline(
+                F.array(
+                    *[
+                        F.struct(
+                            F.lit(float(p)).alias("prob"),
+                            F.col("b")[i].cast("double").alias("lo"),
+                            F.col("b")[k + i].cast("double").alias("hi"),
+                        )
+                        for i, p in enumerate(probs)
+                    ]
+                )
+            ),
+        )
+    )
+    keys = groups + ["prob"]
+    v = F.col("value").cast("double")
+    position = F.when(v < F.col("lo"), -1).when(v > F.col("hi"), 1).otherwise(0)
+    located = data.join(bands.select(*keys, "lo", "hi"), on=groups, how="inner")
+    tallies = (
+        located.groupBy(*keys, position.alias("position"), F.when(position == 0, F.col("value")).alias("value"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .checkpoint(eager=True)
+    )
+    below = tallies.where(F.col("position") == -1).groupBy(*keys).agg(F.sum("n").alias("below"))
+    band = tallies.where(F.col("position") == 0).select(*keys, "value", "n")
+    band_size = band.groupBy(*keys).agg(F.sum("n").alias("band"))
+    targets = _fixed(
+        _rank_targets(
+            bands.select(*keys, "total")
+            .join(below, keys, "left")
+            .join(band_size, keys, "left")
+            .fillna(0, ["below", "band"]),
+            keys + ["band"],
+            offset="below",
+        )
     )
-    return joined.groupBy(*groups, "prob").agg(
-        (
-            F.max("v_lo").cast("double")
-            + (F.first("h") - F.first("r_lo")) * (F.max("v_hi").cast("double") - F.max("v_lo").cast("double"))
-        ).alias("quantile")
+    misses = targets.where((F.col("r_lo") < 0) | (F.col("r_hi") >= F.col("band"))).limit(1).count()
+    if misses:
+        return exact_quantiles_full(df, value, probs, groups, segments)
+    ranked = running_totals(band, "value", ["n"], keys, segments=segments).withColumn(
+        "before", F.col("cum_n") - F.col("n")
     )
+    return _select_ranks(ranked, targets.drop("band"), keys)
+
+
+_ALL = "_all"
+
+
+def _ungrouped(fn, df: DataFrame, value: Column, probs: list[float], *args) -> DataFrame:
+    """Run a grouped quantile function with one constant group, so every join is an equi-join."""
+    out = fn(df.select(F.lit(0).alias(_ALL), value.alias("_value")), F.col("_value"), probs, [_ALL], *args)
+    return out.drop(_ALL)
 
 
 def _and(conds: list[Column]) -> Column:

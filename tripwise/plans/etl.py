@@ -143,9 +143,11 @@ def quarantine_trips(
     quarantine_uri: str,
 ) -> QuarantineResult:
     """Split landing rows into accepted trips (written, cleaned, to cleaned_uri) and rejected rows
-    tagged with the first rule they break (written to quarantine_uri), in one pass of tagging."""
+    tagged with the first rule they break (written to quarantine_uri).
+
+    Tagging is narrow (two broadcast lookups), so each of the two writes re-derives it from the
+    scan rather than storing a tagged copy of every row."""
     tagged = place_trips(landing.select(*LANDING_COLUMNS), zone_map).withColumn("reject_reason", reject_reason())
-    tagged = tagged.checkpoint(eager=True)
     accepted = tagged.where(F.col("reject_reason").isNull()).select(*LANDING_COLUMNS)
     rejected = tagged.where(F.col("reject_reason").isNotNull()).select(*LANDING_COLUMNS, "reject_reason")
     write_new_dataset(clean_trips(accepted), cleaned_uri)

@@ -126,13 +126,13 @@ def holdout_report(scored: DataFrame) -> DataFrame:
     """One row of hold-out metrics from scored rows."""
     metrics = evaluation.classification_metrics(scored)
     auc = evaluation.area_under_roc(scored, score="probability")
-    return metrics.crossJoin(auc).select(
+    return metrics.select(
         (F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp")).alias("holdout_rows"),
         "tn",
         "fp",
         "fn",
         "tp",
-        "auc",
+        auc.select("auc").scalar().alias("auc"),
         "accuracy",
         "precision",
         "recall",
@@ -175,10 +175,11 @@ def model_drift_by_month(spark: SparkSession, data_dir: str, months: tuple[str,
     first, last = months
     trusted = inputs.trusted(spark, data_dir)
     m = source_month("source_file")
-    scored = _score_trusted(spark, data_dir, trusted.where((m >= first) & (m <= last))).withColumn(
-        MONTH_PARTITION, source_month("source_file")
+    scored = (
+        _score_trusted(spark, data_dir, trusted.where((m >= first) & (m <= last)))
+        .select(source_month("source_file").alias(MONTH_PARTITION), "label", "probability", "prediction")
+        .checkpoint(eager=True)
     )
-    scored = scored.checkpoint(eager=True)
     counts = scored.groupBy(MONTH_PARTITION).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("label") == 1.0).alias("positives"),
