@@ -4,12 +4,19 @@ so they stay inside whole-stage code generation."""
 from tripwise.functions.columns import (
     COMPANY_BY_LICENSE,
     company_name,
+    day_of_month,
+    day_of_week,
     day_type,
     epoch_seconds,
     fee_flag,
     good_tip_label,
     is_missing,
     month_start,
+    request_date,
+    request_hour,
+    request_month,
+    request_time,
+    request_year,
     source_month,
     tip_threshold,
     trip_minutes,
@@ -21,12 +28,19 @@ from tripwise.functions.columns import (
 __all__ = [
     "COMPANY_BY_LICENSE",
     "company_name",
+    "day_of_month",
+    "day_of_week",
     "day_type",
     "epoch_seconds",
     "fee_flag",
     "good_tip_label",
     "is_missing",
     "month_start",
+    "request_date",
+    "request_hour",
+    "request_month",
+    "request_time",
+    "request_year",
     "source_month",
     "tip_threshold",
     "trip_minutes",

@@ -67,9 +67,40 @@ def company_name(license_num: str | Column, mapping: dict[str, str] | None = Non
     return F.lit(UNKNOWN) if expr is None else expr.otherwise(F.lit(UNKNOWN))
 
 
+def request_date(ts: str | Column) -> Column:
+    """Calendar date of a wall-clock timestamp."""
+    return F.to_date(_col(ts))
+
+
+def day_of_month(ts: str | Column) -> Column:
+    return F.dayofmonth(_col(ts))
+
+
+def day_of_week(ts: str | Column) -> Column:
+    """Sunday = 1 to Saturday = 7."""
+    return F.dayofweek(_col(ts))
+
+
+def request_month(ts: str | Column) -> Column:
+    return F.month(_col(ts))
+
+
+def request_year(ts: str | Column) -> Column:
+    return F.year(_col(ts))
+
+
+def request_time(ts: str | Column) -> Column:
+    """Time of day as text (HH:mm:ss with any fractional seconds)."""
+    return F.get(F.split(_col(ts).cast("string"), " "), 1)
+
+
+def request_hour(ts: str | Column) -> Column:
+    return F.hour(_col(ts))
+
+
 def day_type(ts: str | Column) -> Column:
     """'Weekday' for Monday to Friday, else 'Weekend' (NULL included)."""
-    return F.when(F.dayofweek(_col(ts)).between(2, 6), F.lit("Weekday")).otherwise(F.lit("Weekend"))
+    return F.when(day_of_week(ts).between(2, 6), F.lit("Weekday")).otherwise(F.lit("Weekend"))
 
 
 def epoch_seconds(ts: str | Column) -> Column:

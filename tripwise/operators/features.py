@@ -3,9 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from tripwise.functions import company_name, day_type, fee_flag, good_tip_label, tip_threshold, wait_minutes
+from tripwise.functions import (
+    company_name,
+    day_of_month,
+    day_type,
+    fee_flag,
+    good_tip_label,
+    request_hour,
+    request_month,
+    request_year,
+    tip_threshold,
+    wait_minutes,
+)
 from tripwise.operators.zones import place_trips
 from tripwise.schema import LABELLED_COLUMNS, TRUSTED_COLUMNS
 
@@ -13,18 +22,18 @@ from tripwise.schema import LABELLED_COLUMNS, TRUSTED_COLUMNS
 def derive_features(placed: DataFrame) -> DataFrame:
     """Fee flags, company, calendar fields of the request (as wall clock) and passenger wait,
     then only the trusted columns. Narrow: no shuffle."""
-    req = F.col("request_datetime")
+    req = "request_datetime"
     return placed.withColumns(
         {
             "congestion_surcharge_flag": fee_flag("congestion_surcharge"),
             "tolls_flag": fee_flag("tolls"),
             "airport_fee_flag": fee_flag("airport_fee"),
             "hvfhs_company": company_name("hvfhs_license_num"),
-            "day_of_month": F.dayofmonth(req),
+            "day_of_month": day_of_month(req),
             "day_type": day_type(req),
-            "month": F.month(req),
-            "year": F.year(req),
-            "request_hour": F.hour(req),
+            "month": request_month(req),
+            "year": request_year(req),
+            "request_hour": request_hour(req),
             "wait_minutes": wait_minutes("request_datetime", "on_scene_datetime"),
         }
     ).select(*TRUSTED_COLUMNS)

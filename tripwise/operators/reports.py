@@ -244,3 +244,8 @@ def correlation_matrix(trusted: DataFrame, columns: list[str] = CORRELATION_COLU
                 r = F.when(raw.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
             cells.append(F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), r.cast("double").alias("r")))
     return stats.select(F.inline(F.array(*cells)))
+
+
+def preview_rows(df: DataFrame, n: int = 5, order_by: list[str] | None = None) -> DataFrame:
+    """A few rows to look at before a write; with order_by the choice is repeatable."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)

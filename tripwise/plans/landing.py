@@ -10,6 +10,7 @@ from tripwise.operators.features import trip_features as _trip_features
 from tripwise.plans import etl, inputs
 from tripwise.schema import LABELLED_COLUMNS, LANDING_COLUMNS, TRUSTED_COLUMNS
 from tripwise.sources.datasets import read_dataset, write_new_dataset
+from tripwise.sources.manifest import file_manifest as _file_manifest
 from tripwise.sources.trips import TRIP_TABLES, table_path, with_source_month
 from tripwise.storage import new_run_dir
 
@@ -81,3 +82,10 @@ def quarantine_bad_trips(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, inputs.landing(spark, data_dir), inputs.zone_map(spark, data_dir), f"{run}/cleaned", f"{run}/quarantine"
     )
     return result.rejected
+
+
+def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land both layouts, then list the landed dataset's files with month, size and time."""
+    uri = f"{new_run_dir(spark, 'file_manifest')}/landing"
+    etl.land_files(spark, _sources(data_dir), uri).collect()
+    return _file_manifest(spark, uri)

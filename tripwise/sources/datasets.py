@@ -12,15 +12,24 @@ from tripwise.storage import require_absent
 
 
 def _partitioned(df: DataFrame) -> DataFrame:
-    if MONTH_PARTITION in df.columns:
-        return df
-    return df.withColumn(MONTH_PARTITION, source_month("source_file"))
+    if MONTH_PARTITION not in df.columns:
+        df = df.withColumn(MONTH_PARTITION, source_month("source_file"))
+    return df
+
+
+def _for_write(df: DataFrame) -> DataFrame:
+    """Cluster rows by month before a partitioned write, so each month lands in a few large files
+    rather than one small file per task. Adaptive execution splits a month that holds a large
+    share of the rows into several tasks and merges small months."""
+    if df.isStreaming:
+        return _partitioned(df)
+    return _partitioned(df).hint("rebalance", MONTH_PARTITION)
 
 
 def write_new_dataset(df: DataFrame, uri: str) -> None:
     """Write a new month-partitioned dataset; fail, before any work, if the path exists."""
     require_absent(df.sparkSession, uri)
-    _partitioned(df).write.mode("errorifexists").partitionBy(MONTH_PARTITION).parquet(uri)
+    _for_write(df).write.mode("errorifexists").partitionBy(MONTH_PARTITION).parquet(uri)
 
 
 def replace_months(df: DataFrame, uri: str) -> None:
@@ -28,7 +37,7 @@ def replace_months(df: DataFrame, uri: str) -> None:
 
     Months absent from df are left untouched (dynamic partition overwrite)."""
     (
-        _partitioned(df)
+        _for_write(df)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(MONTH_PARTITION)
