@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwise.operators.ranking import running_totals
+from tripwise.storage import checkpointed
 
 
 def stand_in_scores(labelled: DataFrame) -> DataFrame:
@@ -99,7 +100,7 @@ def _ranked_scores(scored: DataFrame, label: str, score: str, group_cols=()) ->
 def roc_curve(scored: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
     """Point 0 at (0, 0), then one point per distinct score by falling score: fpr and tpr over the
     rows scoring at least that threshold. fpr is NULL without negatives, tpr without positives."""
-    ranked = _ranked_scores(scored, label, score).checkpoint(eager=True)
+    ranked = checkpointed(_ranked_scores(scored, label, score))
     totals = ranked.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     positives, negatives = totals.select("P").scalar(), totals.select("N").scalar()
     points = ranked.select(

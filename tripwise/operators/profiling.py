@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from tripwise.functions import epoch_seconds, is_missing, whole_miles
 from tripwise.operators.ranking import exact_quantiles, value_counts
+from tripwise.storage import checkpointed
 
 NUMERIC_TYPES = (T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.DoubleType, T.FloatType)
 TIME_TYPES = (T.TimestampNTZType, T.TimestampType)
@@ -213,7 +214,7 @@ def whole_mile_values(landing: DataFrame) -> DataFrame:
 
 def boxplot_stats(values: DataFrame, value_col: str = "whole_miles", whis: float = 1.5) -> DataFrame:
     """Quartiles and whisker ends: the furthest data values within the fences."""
-    fences = box_fences(values, value_col, whis).checkpoint(eager=True)
+    fences = checkpointed(box_fences(values, value_col, whis))
     counts = value_counts(values, F.col(value_col))
     v = F.col("value")
     low, high = fences.select("low_fence").scalar(), fences.select("high_fence").scalar()
@@ -234,7 +235,7 @@ def boxplot_stats(values: DataFrame, value_col: str = "whole_miles", whis: float
 
 def boxplot_outliers(values: DataFrame, value_col: str = "whole_miles", whis: float = 1.5) -> DataFrame:
     """Distinct values strictly beyond the fences, with their row counts."""
-    fences = box_fences(values, value_col, whis).checkpoint(eager=True)
+    fences = checkpointed(box_fences(values, value_col, whis))
     counts = value_counts(values, F.col(value_col))
     v = F.col("value")
     low, high = fences.select("low_fence").scalar(), fences.select("high_fence").scalar()

@@ -14,14 +14,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwise.operators.joins import LOCAL_ROWS, broadcast_if_small
+from tripwise.storage import checkpointed
 
 _SEG = "_segment"
 
 
+# Most distinct values one segment holds when the segment count is derived from the data.
+ROWS_PER_SEGMENT = 1_000_000
+
+
 def _segments(df: DataFrame, segments: int | None) -> int:
+    """The given segment count, else enough segments for ROWS_PER_SEGMENT rows each (at least
+    the session's shuffle partitions), so a segment's sort never grows with the data."""
     if segments:
         return segments
-    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    floor = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    return max(floor, -(-df.count() // ROWS_PER_SEGMENT))
 
 
 def running_totals(
@@ -41,8 +49,8 @@ def running_totals(
     tagged = (
         df.repartitionByRange(_segments(df, segments), *[F.col(g) for g in groups], order)
         .withColumn(_SEG, F.spark_partition_id())
-        .checkpoint(eager=True)
     )
+    tagged = checkpointed(tagged)
     seg_sums = tagged.groupBy(*groups, _SEG).agg(*[F.sum(w).alias(f"_seg_{w}") for w in weights])
     before = Window.partitionBy(*groups).orderBy(_SEG).rowsBetween(Window.unboundedPreceding, -1)
     offsets = seg_sums.select(
@@ -74,7 +82,7 @@ def _fixed(df: DataFrame) -> DataFrame:
     head = df.limit(LOCAL_ROWS + 1).collect()
     if len(head) <= LOCAL_ROWS:
         return F.broadcast(df.sparkSession.createDataFrame(head, df.schema))
-    return df.checkpoint(eager=True)
+    return checkpointed(df)
 
 
 def _select_ranks(ranked: DataFrame, targets: DataFrame, keys: list[str]) -> DataFrame:
@@ -185,8 +193,8 @@ def exact_quantiles(
     tallies = (
         located.groupBy(*keys, position.alias("position"), F.when(position == 0, F.col("value")).alias("value"))
         .agg(F.count(F.lit(1)).alias("n"))
-        .checkpoint(eager=True)
     )
+    tallies = checkpointed(tallies)
     below = tallies.where(F.col("position") == -1).groupBy(*keys).agg(F.sum("n").alias("below"))
     band = tallies.where(F.col("position") == 0).select(*keys, "value", "n")
     band_size = band.groupBy(*keys).agg(F.sum("n").alias("band"))

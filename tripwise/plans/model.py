@@ -21,7 +21,7 @@ from tripwise.schema import LABELLED_COLUMNS, MONTH_PARTITION
 from tripwise.sources.datasets import read_dataset, write_new_dataset
 from tripwise import __version__
 from tripwise.sources.trips import TRIP_TABLES, ZONES_TABLE, table_path
-from tripwise.storage import files_signature, new_run_dir, path_exists, shared_root
+from tripwise.storage import checkpointed, files_signature, new_run_dir, path_exists, shared_root
 
 SCORED_COLUMNS = LABELLED_COLUMNS + ["probability", "prediction"]
 SCORED_MONTH = "2023-01"
@@ -178,8 +178,8 @@ def model_drift_by_month(spark: SparkSession, data_dir: str, months: tuple[str,
     scored = (
         _score_trusted(spark, data_dir, trusted.where((m >= first) & (m <= last)))
         .select(source_month("source_file").alias(MONTH_PARTITION), "label", "probability", "prediction")
-        .checkpoint(eager=True)
     )
+    scored = checkpointed(scored)
     counts = scored.groupBy(MONTH_PARTITION).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("label") == 1.0).alias("positives"),

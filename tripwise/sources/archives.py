@@ -1,9 +1,10 @@
 """Zipped monthly Parquet archives, unpacked on the executors.
 
 Each archive is read as one binary row and unpacked inside a task with ``zipfile`` and PyArrow;
-its Parquet members are decoded, aligned to the declared schema by column name and streamed back
-as Arrow record batches, so no archive passes through the driver. One archive must fit in a
-task's memory, and Spark's binary file source caps a file at 2 GiB.
+its Parquet members are decoded batch by batch, aligned to the declared schema by column name and
+streamed back as Arrow record batches, so no archive passes through the driver and a task holds
+one archive's bytes plus one batch. Spark's binary file source caps a file at 2 GiB; larger
+months should be archived as several files.
 """
 
 from __future__ import annotations
@@ -48,8 +49,9 @@ def unpack_archives(target: pa.Schema):
                     for member in sorted(archive.namelist()):
                         if not member.endswith(".parquet"):
                             continue
-                        table = pq.read_table(io.BytesIO(archive.read(member)))
-                        yield from _aligned_batches(table, target)
+                        parquet = pq.ParquetFile(io.BytesIO(archive.read(member)))
+                        for chunk in parquet.iter_batches(batch_size=BATCH_ROWS):
+                            yield from _aligned_batches(pa.Table.from_batches([chunk]), target)
 
     return unpack
 

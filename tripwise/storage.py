@@ -76,3 +76,14 @@ def files_signature(spark: SparkSession, paths: list[str], salt: str = "") -> st
             digest.update(e.encode())
             digest.update(b"\n")
     return digest.hexdigest()[:32]
+
+
+def checkpointed(df):
+    """Materialize df to the shared checkpoint folder and cut its lineage.
+
+    Used where a result must stay fixed across re-runs of tasks (a partition tag, a sketch) or is
+    read several times. The folder is the one the session names in spark.checkpoint.dir."""
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_root(df.sparkSession))
+    return df.checkpoint(eager=True)
