@@ -60,3 +60,12 @@ def test_drift_counts_match_the_scored_months(spark, tables):
     )
     assert {r.source_month: (r.rows, r.positives) for r in want} == {k: (v.rows, v.positives) for k, v in drift.items()}
     assert all(v.auc is None or 0.0 <= v.auc <= 1.0 for v in drift.values())
+
+
+def test_calibration_bins_cover_the_holdout(spark, tables):
+    bins = model.tip_model_calibration(spark, tables).collect()
+    holdout = model.score_holdout(spark, tables).count()
+    assert sum(b.rows for b in bins) == holdout
+    for b in bins:
+        assert b.bin_low <= b.mean_probability <= b.bin_high
+        assert 0.0 <= b.observed_share <= 1.0

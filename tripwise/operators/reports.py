@@ -249,3 +249,67 @@ def correlation_matrix(trusted: DataFrame, columns: list[str] = CORRELATION_COLU
 def preview_rows(df: DataFrame, n: int = 5, order_by: list[str] | None = None) -> DataFrame:
     """A few rows to look at before a write; with order_by the choice is repeatable."""
     return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
+def fare_outlier_report(landing: DataFrame, whis: float = 3.0) -> DataFrame:
+    """Per file month: rows, missing and non-positive base fares, and fares far above the month's
+    typical range (above q3 + whis * iqr of the month's positive fares, quartiles exact)."""
+    month = source_month().alias("source_month")
+    fares = landing.select(month, finite("base_passenger_fare").alias("fare"))
+    positive = fares.where(F.col("fare") > 0)
+    quarts = (
+        exact_quantiles(positive, F.col("fare"), [0.25, 0.75], ["source_month"])
+        .groupBy("source_month")
+        .agg(
+            F.max(F.when(F.col("prob") == 0.25, F.col("quantile"))).alias("q1"),
+            F.max(F.when(F.col("prob") == 0.75, F.col("quantile"))).alias("q3"),
+        )
+        .withColumn("upper_fence", F.col("q3") + whis * (F.col("q3") - F.col("q1")))
+    )
+    counts = fares.groupBy("source_month").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("fare").isNull()).alias("missing_fares"),
+        F.count_if(F.col("fare") <= 0).alias("non_positive_fares"),
+    )
+    fenced = fares.join(F.broadcast(quarts.select("source_month", "upper_fence")), "source_month", "inner")
+    above = fenced.groupBy("source_month").agg(F.count_if(F.col("fare") > F.col("upper_fence")).alias("above_fence"))
+    return (
+        counts.join(quarts, "source_month", "left")
+        .join(above, "source_month", "left")
+        .select(
+            "source_month",
+            "rows",
+            "missing_fares",
+            "non_positive_fares",
+            "q1",
+            "q3",
+            "upper_fence",
+            F.coalesce("above_fence", F.lit(0)).alias("above_fence"),
+        )
+    )
+
+
+def zone_demand_by_hour(cleaned: DataFrame, zone_map: DataFrame) -> DataFrame:
+    """Trips per pickup location and request hour among trips placed in both boroughs: the input
+    of a demand heat map. A busy pickup zone is combined on the map side like any other."""
+    placed = place_trips(cleaned.select("PULocationID", "DOLocationID", "request_datetime"), zone_map, keep_unplaced=False)
+    return placed.groupBy(
+        "PULocationID", "PULocationBorough", F.hour("request_datetime").alias("request_hour")
+    ).agg(_trips())
+
+
+def calibration_table(scored: DataFrame, bins: int = 10, probability: str = "probability") -> DataFrame:
+    """Scored rows in equal-width probability bins: rows, mean predicted probability and the
+    observed share of label 1.0, to check whether predicted probabilities can be read as rates."""
+    b = F.least(F.floor(F.col(probability) * bins), F.lit(bins - 1)).cast("int")
+    return (
+        scored.groupBy(b.alias("bin"))
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.avg(probability).alias("mean_probability"),
+            F.avg((F.col("label") == 1.0).cast("double")).alias("observed_share"),
+        )
+        .withColumn("bin_low", F.col("bin") / F.lit(float(bins)))
+        .withColumn("bin_high", (F.col("bin") + 1) / F.lit(float(bins)))
+        .select("bin", "bin_low", "bin_high", "rows", "mean_probability", "observed_share")
+    )

@@ -153,6 +153,12 @@ def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdout_report(spark.read.parquet(scored_uri))
 
 
+def tip_model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out rows of the chosen model in ten probability bins, with observed good-tip share."""
+    train_and_evaluate(spark, data_dir).collect()
+    return reports.calibration_table(spark.read.parquet(f"{tip_model(spark, data_dir).uri}/holdout_scored"))
+
+
 def _score_trusted(spark: SparkSession, data_dir: str, trusted: DataFrame) -> DataFrame:
     tm = tip_model(spark, data_dir)
     usable = label_trips(trusted).where(encoding.numeric_features_complete())

@@ -119,3 +119,12 @@ def area_under_roc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.roc_curve(_stand_in(spark, data_dir))
+
+
+def fare_outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file month, missing, non-positive and far-out base fares of the landing rows."""
+    return reports.fare_outlier_report(inputs.landing(spark, data_dir))
+
+
+def zone_demand_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.zone_demand_by_hour(inputs.cleaned(spark, data_dir), inputs.zone_map(spark, data_dir))
