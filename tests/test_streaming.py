@@ -7,7 +7,7 @@ from tripwise.schema import LANDING_COLUMNS
 from tripwise.sources.datasets import read_dataset
 from tripwise.sources.trips import CURRENT_TABLE, LEGACY_TABLE, table_path
 from tripwise.streaming import jobs
-from tripwise.streaming.sources import landed_file_stream
+from tripwise.plans.streams import landed_file_stream
 
 
 def _rows(df):

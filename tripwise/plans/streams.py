@@ -13,7 +13,13 @@ from tripwise.schema import LABELLED_COLUMNS, LANDING_COLUMNS, TRUSTED_COLUMNS
 from tripwise.sources.datasets import read_dataset
 from tripwise.storage import new_run_dir
 from tripwise.streaming import jobs
-from tripwise.streaming.sources import landed_file_stream
+from tripwise.sources.trips import TRIP_FILE_PATTERN
+from tripwise.streaming.sources import landed_file_stream as _stream
+
+
+def landed_file_stream(spark: SparkSession, data_dir: str):
+    """The trip tables of a folder as a stream of landed files, one file per micro-batch."""
+    return _stream(spark, data_dir, TRIP_FILE_PATTERN, files_per_trigger=1)
 
 
 def _run(query) -> None:

@@ -17,6 +17,8 @@ CURRENT_TABLE = "fhv_trips"
 LEGACY_TABLE = "fhv_trips_legacy"
 ZONES_TABLE = "borough_zones"
 TRIP_TABLES = (CURRENT_TABLE, LEGACY_TABLE)
+# File names of both trip tables in a folder of tables.
+TRIP_FILE_PATTERN = f"{CURRENT_TABLE}*.parquet"
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -8,19 +8,15 @@ from pyspark.sql import types as T
 
 from tripwise.schema import LANDING_COLUMNS, LANDING_SCHEMA
 
-# Names of landed trip files of either layout.
-TRIP_FILE_PATTERN = "fhv_trips*.parquet"
-
-
 def landed_file_stream(
     spark: SparkSession,
     source_dir: str,
-    pattern: str = TRIP_FILE_PATTERN,
-    files_per_trigger: int | None = 1,
+    pattern: str = "*.parquet",
+    files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Trip files arriving in source_dir as a stream, read by column name under the landing
     schema (older files' 32-bit ids widen to BIGINT). Each micro-batch takes at most
-    files_per_trigger new files."""
+    files_per_trigger new files (all new files when None)."""
     reader = spark.readStream.schema(LANDING_SCHEMA).option("pathGlobFilter", pattern)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
