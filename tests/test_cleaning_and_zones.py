@@ -1,7 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from tripwise.operators.cleaning import clean_trips, keep_rule
 from tripwise.operators.zones import place_trips, zone_borough_map, zone_list_conflicts
 from tripwise.schema import LANDING_SCHEMA
@@ -80,4 +78,3 @@ def test_zone_conflicts(spark):
     assert out[6]["listings"] == 2 and out[6]["boroughs"] == ["Queens"]
     assert out[1]["listings"] == 0 and out[1]["boroughs"] == [] and out[1]["chosen"] == "N/A"
     assert 7 not in out and 8 not in out
-    assert F is not None

@@ -1,6 +1,4 @@
 import datetime as dt
-import math
-
 from pyspark.sql import functions as F
 
 from tripwise.functions import (
@@ -70,4 +68,3 @@ def test_good_tip_label(spark):
 def test_source_month(spark):
     got = _col(spark, ["fhvhv_tripdata_2020-06.parquet", "no month here", None], "string", source_month)
     assert got == ["2020-06", None, None]
-    assert not math.isnan(0.0)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripwise.functions import epoch_seconds, is_missing, whole_miles
+from tripwise.functions import is_missing, whole_miles
 from tripwise.operators.ranking import exact_quantiles, value_counts
 from tripwise.storage import checkpointed
 

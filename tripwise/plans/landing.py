@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripwise.operators import copies
-from tripwise.operators.features import label_trips
 from tripwise.operators.features import trip_features as _trip_features
 from tripwise.plans import etl, inputs
 from tripwise.schema import LABELLED_COLUMNS, LANDING_COLUMNS, TRUSTED_COLUMNS
