@@ -1,4 +1,5 @@
 import datetime as dt
+
 from pyspark.sql import functions as F
 
 from tripwise.functions import (
