@@ -7,7 +7,12 @@ from tripwise.schema import LANDING_COLUMNS
 from tripwise.sources.datasets import read_dataset
 from tripwise.sources.trips import CURRENT_TABLE, LEGACY_TABLE, table_path
 from tripwise.streaming import jobs
-from tripwise.plans.streams import landed_file_stream
+from tripwise.sources.trips import TRIP_FILE_PATTERN
+from tripwise.streaming.sources import landed_file_stream as _stream
+
+
+def landed_file_stream(spark, folder):
+    return _stream(spark, folder, TRIP_FILE_PATTERN, files_per_trigger=1)
 
 
 def _rows(df):

@@ -39,10 +39,12 @@ def labelled_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing rows with exact repeats removed (all columns compared, NULL and NaN equal)."""
     return copies.dedup_trips(inputs.landing(spark, data_dir))
 
 
 def landing_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed copy of every monthly file: month, landing time, rows and whether it is the latest."""
     return copies.landing_file_inventory(inputs.landing(spark, data_dir))
 
 

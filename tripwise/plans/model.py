@@ -42,19 +42,23 @@ def tip_model(spark: SparkSession, data_dir: str) -> training.TrainedModel:
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slots and offsets of each one-hot block of the tip model's feature vector."""
     labelled = inputs.labelled_training_year(spark, data_dir)
     return encoding.one_hot_layout(labelled, reports.category_index(labelled))
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each labelled 2020 trip's model feature vector as an array, with its label."""
     return encoding.assemble_features(inputs.labelled_training_year(spark, data_dir))
 
 
 def train_test_split(spark: SparkSession, data_dir: str, seed: int = training.DEFAULT_SEED) -> DataFrame:
+    """The labelled 2020 trips with a repeatable, seeded ~70/30 training flag."""
     return _split(inputs.labelled_training_year(spark, data_dir).select(*LABELLED_COLUMNS), 0.7, seed)
 
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean 3-fold validation AUC of each point of the regularization grid."""
     return tip_model(spark, data_dir).cv_table
 
 

@@ -22,26 +22,32 @@ def _per_table(spark: SparkSession, data_dir: str, fn) -> DataFrame:
 
 
 def profile_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trip table's columns as read: position, name, type, non-missing values and rows."""
     return _per_table(spark, data_dir, profiling.profile_schema)
 
 
 def profile_non_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-missing values per column of each trip table."""
     return _per_table(spark, data_dir, profiling.profile_non_null_counts)
 
 
 def profile_null_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns of each trip table holding a missing value, with the count."""
     return _per_table(spark, data_dir, profiling.profile_null_columns)
 
 
 def profile_null_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of each trip table with any missing value."""
     return _per_table(spark, data_dir, profiling.profile_null_rows)
 
 
 def profile_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, deviation, min, exact quartiles and max of every numeric and timestamp landing column."""
     return profiling.profile_describe(inputs.landing(spark, data_dir))
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column positions and types of the two file layouts side by side."""
     return profiling.schema_drift(read_table(spark, data_dir, CURRENT_TABLE), read_table(spark, data_dir, LEGACY_TABLE))
 
 
@@ -50,14 +56,17 @@ def _profiled_month(spark: SparkSession, data_dir: str, month: str) -> DataFrame
 
 
 def boxplot_stats(spark: SparkSession, data_dir: str, month: str = PROFILED_MONTH) -> DataFrame:
+    """Whole-mile quartiles and whisker ends of the profiled month, uncleaned."""
     return profiling.boxplot_stats(profiling.whole_mile_values(_profiled_month(spark, data_dir, month)))
 
 
 def boxplot_outliers(spark: SparkSession, data_dir: str, month: str = PROFILED_MONTH) -> DataFrame:
+    """Whole-mile values beyond the box-plot fences in the profiled month, with their counts."""
     return profiling.boxplot_outliers(profiling.whole_mile_values(_profiled_month(spark, data_dir, month)))
 
 
 def whole_miles_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows per whole-mile distance, all months."""
     return profiling.histogram(profiling.whole_mile_values(inputs.landing(spark, data_dir)))
 
 

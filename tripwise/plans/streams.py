@@ -17,7 +17,7 @@ from tripwise.sources.trips import TRIP_FILE_PATTERN
 from tripwise.streaming.sources import landed_file_stream as _stream
 
 
-def landed_file_stream(spark: SparkSession, data_dir: str):
+def _trip_stream(spark: SparkSession, data_dir: str):
     """The trip tables of a folder as a stream of landed files, one file per micro-batch."""
     return _stream(spark, data_dir, TRIP_FILE_PATTERN, files_per_trigger=1)
 
@@ -29,42 +29,48 @@ def _run(query) -> None:
 
 
 def stream_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean landed files as a stream, appending to a month-partitioned cleaned dataset."""
     run = new_run_dir(spark, "stream_clean_trips")
-    _run(jobs.append_by_month(jobs.clean_stream(landed_file_stream(spark, data_dir)), f"{run}/cleaned", f"{run}/checkpoint"))
+    _run(jobs.append_by_month(jobs.clean_stream(_trip_stream(spark, data_dir)), f"{run}/cleaned", f"{run}/checkpoint"))
     return read_dataset(spark, f"{run}/cleaned", LANDING_COLUMNS)
 
 
 def stream_trusted_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn landed files into trusted feature rows as a stream."""
     run = new_run_dir(spark, "stream_trusted_features")
-    stream = jobs.trusted_stream(landed_file_stream(spark, data_dir), inputs.zone_map(spark, data_dir))
+    stream = jobs.trusted_stream(_trip_stream(spark, data_dir), inputs.zone_map(spark, data_dir))
     _run(jobs.append_by_month(stream, f"{run}/trusted", f"{run}/checkpoint"))
     return read_dataset(spark, f"{run}/trusted", TRUSTED_COLUMNS)
 
 
 def stream_rides_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running trusted trips per request year and month as files stream in."""
     run = new_run_dir(spark, "stream_rides_by_month")
-    stream = jobs.rides_by_year_month_stream(landed_file_stream(spark, data_dir), inputs.zone_map(spark, data_dir))
+    stream = jobs.rides_by_year_month_stream(_trip_stream(spark, data_dir), inputs.zone_map(spark, data_dir))
     _run(jobs.publish_changelog(stream, f"{run}/counts", f"{run}/checkpoint"))
     return jobs.current_values(spark, f"{run}/counts", ["year", "month"], ["trips"])
 
 
 def stream_hourly_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per wall-clock hour as files stream in; late rows correct published counts."""
     run = new_run_dir(spark, "stream_hourly_requests")
-    stream = jobs.hourly_requests_stream(landed_file_stream(spark, data_dir))
+    stream = jobs.hourly_requests_stream(_trip_stream(spark, data_dir))
     _run(jobs.publish_changelog(stream, f"{run}/counts", f"{run}/checkpoint"))
     return jobs.current_values(spark, f"{run}/counts", ["window_start"], ["requests"])
 
 
 def stream_watermarked_requests(spark: SparkSession, data_dir: str, delay: str = "2 hours") -> DataFrame:
+    """Requests per hour with a watermark; rows for windows already closed are dropped."""
     run = new_run_dir(spark, "stream_watermarked_requests")
-    stream = jobs.watermarked_requests_stream(landed_file_stream(spark, data_dir), delay)
+    stream = jobs.watermarked_requests_stream(_trip_stream(spark, data_dir), delay)
     _run(jobs.publish_changelog(stream, f"{run}/counts", f"{run}/checkpoint", output_mode="append"))
     return jobs.current_values(spark, f"{run}/counts", ["window_start"], ["requests"])
 
 
 def stream_score_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score trusted trips with the stored tip model as files stream in."""
     run = new_run_dir(spark, "stream_score_trips")
     model = tip_model(spark, data_dir).model
-    stream = jobs.scored_stream(landed_file_stream(spark, data_dir), inputs.zone_map(spark, data_dir), model)
+    stream = jobs.scored_stream(_trip_stream(spark, data_dir), inputs.zone_map(spark, data_dir), model)
     _run(jobs.append_by_month(stream, f"{run}/scored", f"{run}/checkpoint"))
     return read_dataset(spark, f"{run}/scored", LABELLED_COLUMNS + ["probability", "prediction"])
