@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    spark-submit --py-files tripwise.zip -m tripwise rides_by_borough s3a://bucket/tables \
+    spark-submit --py-files tripwise.zip tripwise/__main__.py rides_by_borough s3a://bucket/tables \
         --output s3a://bucket/reports/rides_by_borough
 
 Without --output the result is printed. ``--list`` shows the jobs.
