@@ -69,3 +69,13 @@ def test_calibration_bins_cover_the_holdout(spark, tables):
     for b in bins:
         assert b.bin_low <= b.mean_probability <= b.bin_high
         assert 0.0 <= b.observed_share <= 1.0
+
+
+def test_batch_scoring_of_one_month(spark, tables):
+    scored = model.batch_score_month(spark, tables, "2023-01").cache()
+    m = F.regexp_extract("source_file", r"(\d{4}-\d{2})", 1)
+    usable = label_trips(inputs.trusted(spark, tables)).where(numeric_features_complete() & (m == "2023-01"))
+    assert scored.count() == usable.count()
+    assert scored.columns == LABELLED_COLUMNS + ["probability", "prediction"]
+    assert scored.where((F.col("probability") > 0.5) != (F.col("prediction") == 1.0)).count() == 0
+    assert scored.where(m != "2023-01").count() == 0

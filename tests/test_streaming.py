@@ -43,3 +43,23 @@ def test_running_counts_equal_batch_counts(spark, small_dir):
     got = jobs.current_values(spark, f"{run}/counts", ["year", "month"], ["trips"])
     want = inputs.trusted(spark, small_dir).groupBy("year", "month").count()
     assert _rows(got) == _rows(want)
+
+
+def test_running_counts_survive_a_restart(spark, small_dir):
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source = os.path.join(run, "landed")
+    os.makedirs(source)
+    zones = inputs.zone_map(spark, small_dir)
+
+    def run_once():
+        stream = jobs.rides_by_year_month_stream(landed_file_stream(spark, source), zones)
+        jobs.publish_changelog(stream, f"{run}/counts", f"{run}/ck").awaitTermination()
+
+    shutil.copy(table_path(small_dir, LEGACY_TABLE), os.path.join(source, f"{LEGACY_TABLE}.parquet"))
+    run_once()
+    shutil.copy(table_path(small_dir, CURRENT_TABLE), os.path.join(source, f"{CURRENT_TABLE}.parquet"))
+    run_once()
+    run_once()
+    got = jobs.current_values(spark, f"{run}/counts", ["year", "month"], ["trips"])
+    want = inputs.trusted(spark, small_dir).groupBy("year", "month").count()
+    assert _rows(got) == _rows(want)
