@@ -3,7 +3,7 @@ the model report.
 
 All jobs share one fitted model per training population: it is trained on the labelled trips of
 the 2020 files the first time a job needs it and stored under the shared checkpoint folder, keyed
-by a fingerprint of those rows.
+by a digest of the source files and the training setup.
 """
 
 from __future__ import annotations
@@ -11,23 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripwise import __version__
 from tripwise.functions import source_month
 from tripwise.model import encoding, training
 from tripwise.model.split import train_test_split as _split
 from tripwise.operators import evaluation, reports
-from tripwise.operators.features import label_trips
+from tripwise.operators.features import label_trips, trip_features
 from tripwise.plans import inputs
 from tripwise.schema import LABELLED_COLUMNS, MONTH_PARTITION
 from tripwise.sources.datasets import read_dataset, write_new_dataset
-from tripwise import __version__
 from tripwise.sources.trips import TRIP_TABLES, ZONES_TABLE, table_path
 from tripwise.storage import checkpointed, files_signature, new_run_dir, path_exists, shared_root
 
 SCORED_COLUMNS = LABELLED_COLUMNS + ["probability", "prediction"]
 SCORED_MONTH = "2023-01"
 DRIFT_MONTHS = ("2021-01", "2023-01")
-
-
 MODEL_SETUP = f"tripwise-{__version__}-train{inputs.TRAINING_YEAR}"
 
 
@@ -83,38 +81,20 @@ def tip_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     column (or numeric feature) each slot belongs to."""
     tm = tip_model(spark, data_dir)
     lr = tm.model.stages[-1]
-    attrs = _slot_names(tm)
+    attrs = _slot_names(spark, data_dir, tm)
     rows = [("intercept", None, float(lr.intercept))]
     rows += [(attrs[i] if i < len(attrs) else f"slot_{i}", i, float(v)) for i, v in enumerate(lr.coefficients.toArray())]
     return spark.createDataFrame(rows, "term string, slot int, coefficient double")
 
 
-def _slot_names(tm: training.TrainedModel) -> list[str]:
-    """Feature names from the assembler's output metadata (model-sized)."""
-    schema = tm.model.transform(_empty_input(tm)).schema
-    meta = schema["features"].metadata.get("ml_attr", {}).get("attrs", {})
-    names = {}
-    for group in meta.values():
-        for a in group:
-            names[a["idx"]] = a.get("name", "")
+def _slot_names(spark: SparkSession, data_dir: str, tm: training.TrainedModel) -> list[str]:
+    """Feature names from the assembler's output metadata (model-sized); no data is read."""
+    empty = inputs.labelled_training_year(spark, data_dir).limit(0)
+    meta = tm.model.transform(empty).schema["features"].metadata.get("ml_attr", {}).get("attrs", {})
+    names = {a["idx"]: a.get("name", "") for group in meta.values() for a in group}
     return [names.get(i, "") for i in range(len(names))]
 
 
-def _empty_input(tm: training.TrainedModel) -> DataFrame:
-    spark = tm.cv_table.sparkSession
-    return spark.createDataFrame([], inputs_schema())
-
-
-def inputs_schema() -> str:
-    return (
-        "trip_miles double, trip_time double, base_passenger_fare double, tips double, driver_pay double, "
-        "shared_match_flag string, source_file string, landed_at timestamp_ntz, congestion_surcharge_flag string, "
-        "tolls_flag string, airport_fee_flag string, hvfhs_company string, PULocationBorough string, "
-        "DOLocationBorough string, day_of_month int, day_type string, month int, year int, request_hour int, "
-        "wait_minutes double, label20 double, label double"
-    )
-
-
 def _holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     prepared = training.prepare_training_rows(inputs.labelled_training_year(spark, data_dir))
     return prepared.where(~F.col("is_train") & F.col("usable"))
@@ -171,8 +151,6 @@ def _score_trusted(spark: SparkSession, data_dir: str, trusted: DataFrame) -> Da
 
 def batch_score_month(spark: SparkSession, data_dir: str, month: str = SCORED_MONTH) -> DataFrame:
     """Score one later file month with the 2020 model and write it partitioned by month."""
-    from tripwise.operators.features import trip_features
-
     cleaned = inputs.in_month(inputs.cleaned(spark, data_dir), month)
     scored = _score_trusted(spark, data_dir, trip_features(cleaned, inputs.zone_map(spark, data_dir)))
     uri = f"{new_run_dir(spark, 'batch_score_month')}/scored"
