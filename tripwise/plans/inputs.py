@@ -36,12 +36,16 @@ def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def in_year(df: DataFrame, year: str) -> DataFrame:
-    """Rows whose landed file names a month of the given year."""
-    return df.where(source_month("source_file").startswith(f"{year}-"))
+    """Rows whose landed file names a month of the given year.
+
+    The plain substring test is pushed to the Parquet reader, so row groups of other files are
+    skipped by their statistics; the month test then makes the choice exact."""
+    return df.where(F.col("source_file").contains(f"{year}-") & source_month("source_file").startswith(f"{year}-"))
 
 
 def in_month(df: DataFrame, month: str) -> DataFrame:
-    return df.where(source_month("source_file") == F.lit(month))
+    """Rows whose landed file names the given month (substring test pushed to the reader)."""
+    return df.where(F.col("source_file").contains(month) & (source_month("source_file") == F.lit(month)))
 
 
 def labelled_training_year(spark: SparkSession, data_dir: str, year: str = TRAINING_YEAR) -> DataFrame:
