@@ -20,7 +20,7 @@ from tripwise.operators.zones import place_trips
 from tripwise.schema import LANDING_COLUMNS, LANDING_SCHEMA, MONTH_PARTITION
 from tripwise.sources.datasets import month_counts, read_dataset, replace_months, write_new_dataset
 from tripwise.sources.trips import read_landing, with_source_month
-from tripwise.storage import list_child_names, require_absent, write_marker
+from tripwise.storage import list_child_names, path_exists, require_absent, write_marker
 
 DONE_FOLDER = "_done"
 
@@ -88,9 +88,9 @@ def run_monthly_etl(
 def etl_counts(spark: SparkSession, landing: DataFrame, cleaned_uri: str, trusted_uri: str) -> DataFrame:
     counts = month_counts(landing, "landing_rows")
     for uri, name in ((cleaned_uri, "cleaned_rows"), (trusted_uri, "trusted_rows")):
-        try:
+        if path_exists(spark, uri):
             written = month_counts(read_dataset(spark, uri), name)
-        except Exception:  # nothing written yet: no months were kept
+        else:  # nothing written yet: no month kept a row
             written = spark.createDataFrame([], f"{MONTH_PARTITION} string, {name} bigint")
         counts = counts.join(written, MONTH_PARTITION, "left")
     return counts.select(
