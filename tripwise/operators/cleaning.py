@@ -41,8 +41,10 @@ def clean_trips(landing: DataFrame, max_miles: float = MAX_TRIP_MILES) -> DataFr
     """Keep rows with all four timestamps and at most max_miles; trip_time becomes minutes.
 
     Takes landing rows only: trip_time keeps its name when its unit changes, so cleaning twice
-    would divide twice. Nothing is deduplicated. A narrow transformation: no shuffle."""
-    return landing.where(keep_rule(max_miles)).withColumn("trip_time", trip_minutes("trip_time"))
+    would divide twice. Nothing is deduplicated. A narrow transformation: no shuffle; Catalyst
+    merges the two filters and pushes both to the scan."""
+    kept = filter_max_distance(drop_null_rows(landing), max_miles)
+    return kept.withColumn("trip_time", trip_minutes("trip_time"))
 
 
 def reject_reason(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripwise.functions import source_month
-from tripwise.schema import LANDING_COLUMNS, LANDING_SCHEMA, MONTH_PARTITION
+from tripwise.schema import LANDING_SCHEMA, MONTH_PARTITION
 
 CURRENT_TABLE = "fhv_trips"
 LEGACY_TABLE = "fhv_trips_legacy"
@@ -73,7 +73,3 @@ def read_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 def with_source_month(df: DataFrame) -> DataFrame:
     """Add the partition column: the YYYY-MM of the landed file."""
     return df.withColumn(MONTH_PARTITION, source_month("source_file"))
-
-
-def landing_columns(df: DataFrame) -> DataFrame:
-    return df.select(*LANDING_COLUMNS)
