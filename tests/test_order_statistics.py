@@ -61,3 +61,11 @@ def test_coarse_sketch_still_gives_exact_quantiles(spark):
     got = {r["prob"]: r["quantile"] for r in exact_quantiles(df, F.col("v"), PROBS, accuracy=20).collect()}
     for p in PROBS:
         assert got[p] == pytest.approx(_brute(vals, p), rel=1e-12)
+
+
+def test_large_longs_keep_exact_order(spark):
+    base = 2**60
+    vals = [base + 1024 * d for d in (0, 1, 2, 3, 5, 8, 13)]
+    df = spark.createDataFrame([(v,) for v in vals], "v bigint")
+    got = {r["prob"]: r["quantile"] for r in exact_quantiles(df, F.col("v"), [0.0, 0.5, 1.0]).collect()}
+    assert got == {0.0: float(vals[0]), 0.5: float(vals[3]), 1.0: float(vals[-1])}

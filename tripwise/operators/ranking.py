@@ -177,8 +177,8 @@ def exact_quantiles(
                     *[
                         F.struct(
                             F.lit(float(p)).alias("prob"),
-                            F.col("b")[i].cast("double").alias("lo"),
-                            F.col("b")[k + i].cast("double").alias("hi"),
+                            F.col("b")[i].alias("lo"),
+                            F.col("b")[k + i].alias("hi"),
                         )
                         for i, p in enumerate(probs)
                     ]
@@ -187,7 +187,8 @@ def exact_quantiles(
         )
     )
     keys = groups + ["prob"]
-    v = F.col("value").cast("double")
+    # The sketch returns values of the column's own type, so bounds compare exactly.
+    v = F.col("value")
     position = F.when(v < F.col("lo"), -1).when(v > F.col("hi"), 1).otherwise(0)
     located = data.join(bands.select(*keys, "lo", "hi"), on=groups, how="inner")
     tallies = (
