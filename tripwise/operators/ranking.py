@@ -23,13 +23,16 @@ _SEG = "_segment"
 ROWS_PER_SEGMENT = 1_000_000
 
 
+def _default_segments(df: DataFrame) -> int:
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+
+
 def _segments(df: DataFrame, segments: int | None) -> int:
     """The given segment count, else enough segments for ROWS_PER_SEGMENT rows each (at least
     the session's shuffle partitions), so a segment's sort never grows with the data."""
     if segments:
         return segments
-    floor = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
-    return max(floor, -(-df.count() // ROWS_PER_SEGMENT))
+    return max(_default_segments(df), -(-df.count() // ROWS_PER_SEGMENT))
 
 
 def running_totals(
@@ -79,10 +82,15 @@ def value_counts(df: DataFrame, value: Column, group_cols: list[str] | tuple[str
 def _fixed(df: DataFrame) -> DataFrame:
     """A small table frozen for reuse: a local relation when tiny, else a reliable checkpoint, so
     every later use sees the same rows even if its source is not deterministic."""
+    return _fixed_rows(df)[0]
+
+
+def _fixed_rows(df: DataFrame):
+    """_fixed, also returning the rows when they were small enough to hold (else None)."""
     head = df.limit(LOCAL_ROWS + 1).collect()
     if len(head) <= LOCAL_ROWS:
-        return F.broadcast(df.sparkSession.createDataFrame(head, df.schema))
-    return checkpointed(df)
+        return F.broadcast(df.sparkSession.createDataFrame(head, df.schema)), head
+    return checkpointed(df), None
 
 
 def _select_ranks(ranked: DataFrame, targets: DataFrame, keys: list[str]) -> DataFrame:
@@ -199,7 +207,7 @@ def exact_quantiles(
     below = tallies.where(F.col("position") == -1).groupBy(*keys).agg(F.sum("n").alias("below"))
     band = tallies.where(F.col("position") == 0).select(*keys, "value", "n")
     band_size = band.groupBy(*keys).agg(F.sum("n").alias("band"))
-    targets = _fixed(
+    targets, rows = _fixed_rows(
         _rank_targets(
             bands.select(*keys, "total")
             .join(below, keys, "left")
@@ -209,7 +217,14 @@ def exact_quantiles(
             offset="below",
         )
     )
-    misses = targets.where((F.col("r_lo") < 0) | (F.col("r_hi") >= F.col("band"))).limit(1).count()
+    if rows is not None:
+        misses = any(r["r_lo"] < 0 or r["r_hi"] >= r["band"] for r in rows)
+        # The band holds at most this many distinct values, which sizes its segments.
+        band_rows = sum({tuple(r[k] for k in groups): r["band"] for r in rows}.values())
+        if segments is None:
+            segments = max(1, -(-band_rows // ROWS_PER_SEGMENT))
+    else:
+        misses = targets.where((F.col("r_lo") < 0) | (F.col("r_hi") >= F.col("band"))).limit(1).count() > 0
     if misses:
         return exact_quantiles_full(df, value, probs, groups, segments)
     ranked = running_totals(band, "value", ["n"], keys, segments=segments).withColumn(
