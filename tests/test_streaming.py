@@ -63,3 +63,13 @@ def test_running_counts_survive_a_restart(spark, small_dir):
     got = jobs.current_values(spark, f"{run}/counts", ["year", "month"], ["trips"])
     want = inputs.trusted(spark, small_dir).groupBy("year", "month").count()
     assert _rows(got) == _rows(want)
+
+
+def test_stream_with_no_files_yet_reads_empty(spark):
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source = os.path.join(run, "landed")
+    os.makedirs(source)
+    stream = jobs.clean_stream(landed_file_stream(spark, source))
+    jobs.append_by_month(stream, f"{run}/cleaned", f"{run}/ck").awaitTermination()
+    out = read_dataset(spark, f"{run}/cleaned", LANDING_COLUMNS, schema=stream.schema)
+    assert out.count() == 0 and out.columns == LANDING_COLUMNS

@@ -31,8 +31,9 @@ def _run(query) -> None:
 def stream_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean landed files as a stream, appending to a month-partitioned cleaned dataset."""
     run = new_run_dir(spark, "stream_clean_trips")
-    _run(jobs.append_by_month(jobs.clean_stream(_trip_stream(spark, data_dir)), f"{run}/cleaned", f"{run}/checkpoint"))
-    return read_dataset(spark, f"{run}/cleaned", LANDING_COLUMNS)
+    stream = jobs.clean_stream(_trip_stream(spark, data_dir))
+    _run(jobs.append_by_month(stream, f"{run}/cleaned", f"{run}/checkpoint"))
+    return read_dataset(spark, f"{run}/cleaned", LANDING_COLUMNS, schema=stream.schema)
 
 
 def stream_trusted_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +41,7 @@ def stream_trusted_features(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_trusted_features")
     stream = jobs.trusted_stream(_trip_stream(spark, data_dir), inputs.zone_map(spark, data_dir))
     _run(jobs.append_by_month(stream, f"{run}/trusted", f"{run}/checkpoint"))
-    return read_dataset(spark, f"{run}/trusted", TRUSTED_COLUMNS)
+    return read_dataset(spark, f"{run}/trusted", TRUSTED_COLUMNS, schema=stream.schema)
 
 
 def stream_rides_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,4 +74,4 @@ def stream_score_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     model = tip_model(spark, data_dir).model
     stream = jobs.scored_stream(_trip_stream(spark, data_dir), inputs.zone_map(spark, data_dir), model)
     _run(jobs.append_by_month(stream, f"{run}/scored", f"{run}/checkpoint"))
-    return read_dataset(spark, f"{run}/scored", LABELLED_COLUMNS + ["probability", "prediction"])
+    return read_dataset(spark, f"{run}/scored", LABELLED_COLUMNS + ["probability", "prediction"], schema=stream.schema)

@@ -5,10 +5,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripwise.functions import source_month
 from tripwise.schema import MONTH_PARTITION
-from tripwise.storage import require_absent
+from tripwise.storage import path_exists, require_absent
 
 
 def _partitioned(df: DataFrame) -> DataFrame:
@@ -45,9 +46,25 @@ def replace_months(df: DataFrame, uri: str) -> None:
     )
 
 
-def read_dataset(spark: SparkSession, uri: str, columns: list[str] | None = None, months: list[str] | None = None) -> DataFrame:
-    """Read a zone dataset, optionally only some months (pruned at listing time)."""
-    df = spark.read.parquet(uri)
+def read_dataset(
+    spark: SparkSession,
+    uri: str,
+    columns: list[str] | None = None,
+    months: list[str] | None = None,
+    schema: T.StructType | None = None,
+) -> DataFrame:
+    """Read a zone dataset, optionally only some months (pruned at listing time).
+
+    With a schema, a dataset that holds no rows yet (or does not exist) reads as an empty table
+    instead of failing, as a stream's output does before any file has arrived."""
+    if schema is not None:
+        full = T.StructType([*schema.fields, T.StructField(MONTH_PARTITION, T.StringType())])
+        if not path_exists(spark, uri):
+            df = spark.createDataFrame([], full)
+        else:
+            df = spark.read.schema(full).parquet(uri)
+    else:
+        df = spark.read.parquet(uri)
     if months is not None:
         df = df.where(F.col(MONTH_PARTITION).isin(months))
     return df.select(*columns) if columns else df
