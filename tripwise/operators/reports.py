@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwise.functions import company_name, month_start, source_month
+from tripwise.operators.joins import broadcast_if_small
 from tripwise.operators.ranking import exact_quantiles
 from tripwise.operators.zones import UNKNOWN_BOROUGH, place_trips
 from tripwise.schema import CATEGORY_COLUMNS, CORRELATION_COLUMNS
@@ -271,7 +272,8 @@ def fare_outlier_report(landing: DataFrame, whis: float = 3.0) -> DataFrame:
         F.count_if(F.col("fare").isNull()).alias("missing_fares"),
         F.count_if(F.col("fare") <= 0).alias("non_positive_fares"),
     )
-    fenced = fares.join(F.broadcast(quarts.select("source_month", "upper_fence")), "source_month", "inner")
+    fences = broadcast_if_small(quarts.select("source_month", "upper_fence"))
+    fenced = fares.join(fences, "source_month", "inner")
     above = fenced.groupBy("source_month").agg(F.count_if(F.col("fare") > F.col("upper_fence")).alias("above_fence"))
     return (
         counts.join(quarts, "source_month", "left")
