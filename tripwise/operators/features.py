@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+
 from tripwise.functions import (
     company_name,
     day_of_month,
