@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripwise.functions import is_missing, whole_miles
-from tripwise.operators.ranking import exact_quantiles, value_counts
+from tripwise.operators.ranking import (
+    exact_quantiles,
+    freeze_small,
+    quantile_sketch,
+    quantiles_from_sketch,
+    value_counts,
+)
 from tripwise.storage import checkpointed
 
 NUMERIC_TYPES = (T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.DoubleType, T.FloatType)
@@ -130,65 +136,63 @@ def _as_number(name: str, is_time: bool):
     return F.nanvl(F.col(f"`{name}`").cast("double"), F.lit(None).cast("double"))
 
 
-def _mean(i: int, name: str, is_time: bool):
-    """Mean of a column; for timestamps an exact decimal sum of microseconds, then seconds."""
-    if is_time:
-        total = F.sum(F.col(f"_m{i}").cast("decimal(38,0)"))
-        return (F.try_divide(total.cast("double"), F.count(f"_m{i}")) / F.lit(1e6)).alias(f"mean{i}")
-    return F.avg(f"_v{i}").alias(f"mean{i}")
-
-
 def profile_describe(df: DataFrame, quartiles: tuple[float, float, float] = (0.25, 0.5, 0.75)) -> DataFrame:
     """count, mean, std (sample), min, exact q1/median/q3 and max per numeric or timestamp column.
 
-    Timestamps are epoch seconds of the wall clock, with std NULL. Missing values are ignored;
-    with no values every statistic but count is NULL."""
+    Timestamps are epoch seconds of the wall clock, with std NULL (their mean comes from an exact
+    sum of microseconds). Missing values are ignored; with no values every statistic but count is
+    NULL. The columns are stacked into (column, value) rows and one aggregation per column yields
+    both the moments and the quantile sketch, so the table is read twice in all: once for that
+    aggregation and once to rank the thin band around each quartile."""
     cols = describe_columns(df)
-    numbers = df.select(
-        *[_as_number(n, t).alias(f"_v{i}") for i, (n, t) in enumerate(cols)],
-        *[_micros(n).alias(f"_m{i}") for i, (n, t) in enumerate(cols) if t],
-    )
-    stats = numbers.agg(
-        *[
-            agg
-            for i, (n, t) in enumerate(cols)
-            for agg in (
-                F.count(f"_v{i}").alias(f"n{i}"),
-                _mean(i, n, t),
-                (F.lit(None).cast("double") if t else F.stddev_samp(f"_v{i}")).alias(f"sd{i}"),
-                F.min(f"_v{i}").alias(f"min{i}"),
-                F.max(f"_v{i}").alias(f"max{i}"),
-            )
-        ]
-    )
-    base = stats.select(
+    stacked = df.select(
         F.inline(
             F.array(
                 *[
                     F.struct(
                         F.lit(n).alias("column_name"),
-                        F.col(f"n{i}").alias("count"),
-                        F.col(f"mean{i}").alias("mean"),
-                        F.col(f"sd{i}").alias("std"),
-                        F.col(f"min{i}").alias("min"),
-                        F.col(f"max{i}").alias("max"),
+                        F.lit(t).alias("is_time"),
+                        _as_number(n, t).alias("value"),
+                        (_micros(n) if t else F.lit(None).cast("bigint")).alias("micros"),
                     )
-                    for i, (n, _) in enumerate(cols)
+                    for n, t in cols
                 ]
             )
         )
-    )
-    long = numbers.select(
-        F.inline(
-            F.array(*[F.struct(F.lit(n).alias("column_name"), F.col(f"_v{i}").alias("v")) for i, (n, _) in enumerate(cols)])
+    ).where(F.col("value").isNotNull())
+    probs = list(quartiles)
+    micro_mean = F.try_divide(F.sum(F.col("micros").cast("decimal(38,0)")).cast("double"), F.count("micros")) / F.lit(1e6)
+    summary = freeze_small(
+        stacked.groupBy("column_name").agg(
+            F.count(F.lit(1)).alias("total"),
+            F.when(F.first("is_time"), micro_mean).otherwise(F.avg("value")).alias("mean"),
+            F.when(F.first("is_time"), F.lit(None).cast("double")).otherwise(F.stddev_samp("value")).alias("std"),
+            F.min("value").alias("min"),
+            F.max("value").alias("max"),
+            quantile_sketch("value", probs).alias("b"),
         )
     )
-    q = exact_quantiles(long, F.col("v"), list(quartiles), ["column_name"])
+    q = quantiles_from_sketch(
+        stacked.select("column_name", "value"), summary.select("column_name", "total", "b"), probs, ["column_name"]
+    )
     wide = q.groupBy("column_name").agg(
         *[F.max(F.when(F.col("prob") == p, F.col("quantile"))).alias(name) for p, name in zip(quartiles, ("q1", "median", "q3"))]
     )
-    return base.join(wide, "column_name", "left").select(
-        "column_name", "count", "mean", "std", "min", "q1", "median", "q3", "max"
+    names = df.sparkSession.createDataFrame([(n,) for n, _ in cols], "column_name string")
+    return (
+        names.join(summary, "column_name", "left")
+        .join(wide, "column_name", "left")
+        .select(
+            "column_name",
+            F.coalesce(F.col("total"), F.lit(0)).alias("count"),
+            "mean",
+            "std",
+            "min",
+            "q1",
+            "median",
+            "q3",
+            "max",
+        )
     )
 
 

@@ -79,14 +79,14 @@ def value_counts(df: DataFrame, value: Column, group_cols: list[str] | tuple[str
     )
 
 
-def _fixed(df: DataFrame) -> DataFrame:
+def freeze_small(df: DataFrame) -> DataFrame:
     """A small table frozen for reuse: a local relation when tiny, else a reliable checkpoint, so
     every later use sees the same rows even if its source is not deterministic."""
-    return _fixed_rows(df)[0]
+    return _freeze_rows(df)[0]
 
 
-def _fixed_rows(df: DataFrame):
-    """_fixed, also returning the rows when they were small enough to hold (else None)."""
+def _freeze_rows(df: DataFrame):
+    """freeze_small, also returning the rows when they were small enough to hold (else None)."""
     head = df.limit(LOCAL_ROWS + 1).collect()
     if len(head) <= LOCAL_ROWS:
         return F.broadcast(df.sparkSession.createDataFrame(head, df.schema)), head
@@ -146,6 +146,15 @@ def exact_quantiles_full(
     return _select_ranks(exploded, targets, groups + ["prob"])
 
 
+def quantile_sketch(value: str | Column, probs: list[float], accuracy: int = 10_000) -> Column:
+    """Aggregate whose result brackets each target rank for quantiles_from_sketch: approximate
+    values a few thousandths of n below and above every p."""
+    margin = 3.0 / accuracy
+    lows = [max(float(p) - margin, 0.0) for p in probs]
+    highs = [min(float(p) + margin, 1.0) for p in probs]
+    return F.percentile_approx(value, lows + highs, accuracy)
+
+
 def exact_quantiles(
     df: DataFrame,
     value: Column,
@@ -168,15 +177,25 @@ def exact_quantiles(
         return _ungrouped(exact_quantiles, df, value, probs, segments, accuracy)
     groups = list(group_cols)
     data = df.select(*groups, value.alias("value")).where(F.col("value").isNotNull())
-    margin = 3.0 / accuracy
-    lows = [max(float(p) - margin, 0.0) for p in probs]
-    highs = [min(float(p) + margin, 1.0) for p in probs]
     sketch = data.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("total"),
-        F.percentile_approx("value", lows + highs, accuracy).alias("b"),
+        F.count(F.lit(1)).alias("total"), quantile_sketch("value", probs, accuracy).alias("b")
     )
+    return quantiles_from_sketch(data, sketch, probs, groups, segments)
+
+
+def quantiles_from_sketch(
+    data: DataFrame,
+    sketch: DataFrame,
+    probs: list[float],
+    group_cols: list[str],
+    segments: int | None = None,
+) -> DataFrame:
+    """exact_quantiles from a sketch already computed: data holds the group columns and non-NULL
+    ``value``; sketch holds, per group, ``total`` (its values) and ``b`` (quantile_sketch over the
+    same probs). Lets a caller fold the sketch into an aggregation it runs anyway."""
+    groups = list(group_cols)
     k = len(probs)
-    bands = _fixed(
+    bands = freeze_small(
         sketch.select(
             *groups,
             "total",
@@ -207,7 +226,7 @@ def exact_quantiles(
     below = tallies.where(F.col("position") == -1).groupBy(*keys).agg(F.sum("n").alias("below"))
     band = tallies.where(F.col("position") == 0).select(*keys, "value", "n")
     band_size = band.groupBy(*keys).agg(F.sum("n").alias("band"))
-    targets, rows = _fixed_rows(
+    targets, rows = _freeze_rows(
         _rank_targets(
             bands.select(*keys, "total")
             .join(below, keys, "left")
@@ -219,14 +238,13 @@ def exact_quantiles(
     )
     if rows is not None:
         misses = any(r["r_lo"] < 0 or r["r_hi"] >= r["band"] for r in rows)
-        # The band holds at most this many distinct values, which sizes its segments.
-        band_rows = sum({tuple(r[k] for k in groups): r["band"] for r in rows}.values())
+        # The bands hold at most this many distinct values, which sizes their segments.
         if segments is None:
-            segments = max(1, -(-band_rows // ROWS_PER_SEGMENT))
+            segments = max(1, -(-sum(r["band"] for r in rows) // ROWS_PER_SEGMENT))
     else:
         misses = targets.where((F.col("r_lo") < 0) | (F.col("r_hi") >= F.col("band"))).limit(1).count() > 0
     if misses:
-        return exact_quantiles_full(df, value, probs, groups, segments)
+        return exact_quantiles_full(data, F.col("value"), probs, groups, segments)
     ranked = running_totals(band, "value", ["n"], keys, segments=segments).withColumn(
         "before", F.col("cum_n") - F.col("n")
     )
