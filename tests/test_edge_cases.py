@@ -42,3 +42,14 @@ def test_unseen_year_sets_no_slot(spark):
     out = {r.year: r.year_vector for r in fitted.transform(_trusted_like(spark, [2020, 2023])).collect()}
     assert out[2020].size == 2021 and list(out[2020].indices) == [2020]
     assert out[2023].size == 2021 and out[2023].numNonzeros() == 0
+
+
+def test_company_without_waits_keeps_its_trips(spark):
+    from tripwise.operators.reports import wait_time_by_company
+
+    rows = [("Uber", 1.0), ("Uber", 3.0), ("Uber", -2.0), ("Via", None), ("Via", float("nan"))]
+    df = spark.createDataFrame(rows, "hvfhs_company string, wait_minutes double")
+    got = {r.hvfhs_company: r for r in wait_time_by_company(df).collect()}
+    assert (got["Uber"].trips, got["Uber"].median_wait_minutes, got["Uber"].negative_waits) == (3, 1.0, 1)
+    assert got["Uber"].mean_wait_minutes == pytest.approx(2.0 / 3.0)
+    assert (got["Via"].trips, got["Via"].median_wait_minutes, got["Via"].mean_wait_minutes) == (2, None, None)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tripwise.functions import company_name, month_start, source_month
 from tripwise.operators.joins import broadcast_if_small
-from tripwise.operators.ranking import exact_quantiles
+from tripwise.operators.ranking import exact_quantiles, freeze_small, quantile_sketch, quantiles_from_sketch
 from tripwise.operators.zones import UNKNOWN_BOROUGH, place_trips
 from tripwise.schema import CATEGORY_COLUMNS, CORRELATION_COLUMNS
 
@@ -88,16 +88,25 @@ def label_balance(labelled: DataFrame) -> DataFrame:
 
 
 def wait_time_by_company(trusted: DataFrame) -> DataFrame:
-    """Trips, mean and exact median wait, and negative waits per company."""
-    stats = trusted.groupBy("hvfhs_company").agg(
-        _trips(),
-        F.avg(finite("wait_minutes")).alias("mean_wait_minutes"),
-        F.count_if(F.col("wait_minutes") < 0).alias("negative_waits"),
-    )
-    medians = exact_quantiles(trusted, finite("wait_minutes"), [0.5], ["hvfhs_company"]).select(
-        "hvfhs_company", F.col("quantile").alias("median_wait_minutes")
+    """Trips, mean and exact median wait, and negative waits per company.
+
+    One aggregation per company gives the counts, the mean and the quantile sketch; a second pass
+    ranks only the waits near each median."""
+    wait = finite("wait_minutes")
+    summary = freeze_small(
+        trusted.groupBy("hvfhs_company").agg(
+            _trips(),
+            F.avg(wait).alias("mean_wait_minutes"),
+            F.count_if(F.col("wait_minutes") < 0).alias("negative_waits"),
+            F.count(wait).alias("total"),
+            quantile_sketch(wait, [0.5]).alias("b"),
+        )
     )
-    return stats.join(medians, "hvfhs_company", "left").select(
+    waits = trusted.select("hvfhs_company", wait.alias("value")).where(F.col("value").isNotNull())
+    medians = quantiles_from_sketch(
+        waits, summary.where(F.col("total") > 0).select("hvfhs_company", "total", "b"), [0.5], ["hvfhs_company"]
+    ).select("hvfhs_company", F.col("quantile").alias("median_wait_minutes"))
+    return summary.join(medians, "hvfhs_company", "left").select(
         "hvfhs_company", "trips", "mean_wait_minutes", "median_wait_minutes", "negative_waits"
     )
 
