@@ -197,15 +197,28 @@ def profile_describe(df: DataFrame, quartiles: tuple[float, float, float] = (0.2
 
 
 def box_fences(values: DataFrame, value_col: str = "whole_miles", whis: float = 1.5) -> DataFrame:
-    """One row: rows, q1, median, q3, iqr, and the fences q1 - whis*iqr and q3 + whis*iqr."""
-    q = exact_quantiles(values, F.col(value_col), [0.25, 0.5, 0.75])
+    """One row: rows, q1, median, q3, iqr, and the fences q1 - whis*iqr and q3 + whis*iqr.
+
+    The row count comes from the same aggregation as the quantile sketch."""
+    probs = [0.25, 0.5, 0.75]
+    data = values.select(F.lit(0).alias("_all"), F.col(value_col).alias("value")).where(F.col("value").isNotNull())
+    summary = freeze_small(
+        data.groupBy("_all").agg(F.count(F.lit(1)).alias("total"), quantile_sketch("value", probs).alias("b"))
+    )
+    q = quantiles_from_sketch(data, summary, probs, ["_all"])
 
     def quartile(p: float):
         return q.where(F.col("prob") == p).select("quantile").scalar()
 
+    rows = summary.select(F.sum("total")).scalar()
     return (
-        values.agg(F.count(F.lit(1)).alias("rows"))
-        .select("rows", quartile(0.25).alias("q1"), quartile(0.5).alias("median"), quartile(0.75).alias("q3"))
+        values.sparkSession.range(1)
+        .select(
+            F.coalesce(rows, F.lit(0)).cast("bigint").alias("rows"),
+            quartile(0.25).alias("q1"),
+            quartile(0.5).alias("median"),
+            quartile(0.75).alias("q3"),
+        )
         .withColumn("iqr", F.col("q3") - F.col("q1"))
         .withColumn("low_fence", F.col("q1") - whis * F.col("iqr"))
         .withColumn("high_fence", F.col("q3") + whis * F.col("iqr"))
