@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwise.functions import company_name, month_start, source_month
-from tripwise.operators.joins import broadcast_if_small
 from tripwise.operators.ranking import exact_quantiles, freeze_small, quantile_sketch, quantiles_from_sketch
 from tripwise.operators.zones import UNKNOWN_BOROUGH, place_trips
 from tripwise.schema import CATEGORY_COLUMNS, CORRELATION_COLUMNS
@@ -263,12 +262,27 @@ def preview_rows(df: DataFrame, n: int = 5, order_by: list[str] | None = None) -
 
 def fare_outlier_report(landing: DataFrame, whis: float = 3.0) -> DataFrame:
     """Per file month: rows, missing and non-positive base fares, and fares far above the month's
-    typical range (above q3 + whis * iqr of the month's positive fares, quartiles exact)."""
+    typical range (above q3 + whis * iqr of the month's positive fares, quartiles exact).
+
+    The counts and the quartile sketch come from one aggregation; a second pass ranks the fares
+    near each quartile and a third counts the fares above the fence."""
     month = source_month().alias("source_month")
     fares = landing.select(month, finite("base_passenger_fare").alias("fare"))
-    positive = fares.where(F.col("fare") > 0)
+    positive = F.when(F.col("fare") > 0, F.col("fare"))
+    summary = freeze_small(
+        fares.groupBy("source_month").agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col("fare").isNull()).alias("missing_fares"),
+            F.count_if(F.col("fare") <= 0).alias("non_positive_fares"),
+            F.count(positive).alias("total"),
+            quantile_sketch(positive, [0.25, 0.75]).alias("b"),
+        )
+    )
+    values = fares.select("source_month", positive.alias("value")).where(F.col("value").isNotNull())
     quarts = (
-        exact_quantiles(positive, F.col("fare"), [0.25, 0.75], ["source_month"])
+        quantiles_from_sketch(
+            values, summary.where(F.col("total") > 0).select("source_month", "total", "b"), [0.25, 0.75], ["source_month"]
+        )
         .groupBy("source_month")
         .agg(
             F.max(F.when(F.col("prob") == 0.25, F.col("quantile"))).alias("q1"),
@@ -276,16 +290,14 @@ def fare_outlier_report(landing: DataFrame, whis: float = 3.0) -> DataFrame:
         )
         .withColumn("upper_fence", F.col("q3") + whis * (F.col("q3") - F.col("q1")))
     )
-    counts = fares.groupBy("source_month").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("fare").isNull()).alias("missing_fares"),
-        F.count_if(F.col("fare") <= 0).alias("non_positive_fares"),
+    fences = freeze_small(quarts)
+    above = (
+        fares.join(fences.select("source_month", "upper_fence"), "source_month", "inner")
+        .groupBy("source_month")
+        .agg(F.count_if(F.col("fare") > F.col("upper_fence")).alias("above_fence"))
     )
-    fences = broadcast_if_small(quarts.select("source_month", "upper_fence"))
-    fenced = fares.join(fences, "source_month", "inner")
-    above = fenced.groupBy("source_month").agg(F.count_if(F.col("fare") > F.col("upper_fence")).alias("above_fence"))
     return (
-        counts.join(quarts, "source_month", "left")
+        summary.join(fences, "source_month", "left")
         .join(above, "source_month", "left")
         .select(
             "source_month",
