@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from tripwise.llm import jobs
 from tripwise.llm.exact_duplicates import exact_duplicates
 from tripwise.llm.language_id import UNKNOWN, identify_language, learn_profiles
+from tripwise.llm.mixing import mix_sources
 from tripwise.llm.near_duplicates import near_duplicates
+from tripwise.llm.packing import pack_documents
 from tripwise.llm.scratch import Scratch
 
 
@@ -39,10 +41,25 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return _only(docs, near_duplicates(docs).where("kept"))
 
 
+def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Repeat or leave out documents so that the sources weigh 5, 2 and 1 in turn."""
+    mixed = mix_sources(docs, jobs.SOURCE_WEIGHTS).where("copies > 0")
+    copies = mixed.select(F.col("doc_id").alias("chosen_id"), F.expr("sequence(1, int(copies))").alias("turns"))
+    repeated = docs.join(copies, docs["doc_id"] == copies["chosen_id"])
+    return repeated.select(*(docs[c] for c in docs.columns), F.explode("turns")).drop("col")
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The tokens of every document, placed in training sequences."""
+    return pack_documents(docs, jobs.tokenizer_path(), jobs.SEQUENCE_TOKENS)
+
+
 STAGES = [
     ("language identification", identify_languages),
     ("exact deduplication", drop_exact_duplicates),
     ("near deduplication", drop_near_duplicates),
+    ("mixing sources", mix_to_weights),
+    ("packing", pack_sequences),
 ]
 
 

@@ -2,12 +2,27 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwise.llm.exact_duplicates import exact_duplicates
 from tripwise.llm.language_id import identify_language, learn_profiles
+from tripwise.llm.mixing import mix_sources
 from tripwise.llm.near_duplicates import near_duplicates
+from tripwise.llm.packing import pack, tokenized_pieces
+from tripwise.llm.scratch import Scratch
+
+#: Weights that the sources take in turn.
+SOURCE_WEIGHTS = (5, 2, 1)
+#: Tokens of a training sequence.
+SEQUENCE_TOKENS = 2048
+
+
+def tokenizer_path() -> str:
+    """The vocabulary that documents are packed with, in the folder TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,3 +45,17 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     profiles = learn_profiles(documents.where(~held_out()))
     return identify_language(documents, profiles).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document a mix takes in which the sources weigh 5, 2 and 1 in turn."""
+    return mix_sources(spark.read.parquet(f"{data_dir}/documents.parquet"), SOURCE_WEIGHTS).drop("copies")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """The place of every piece of every document in sequences of 2048 tokens, with a checksum of its ids."""
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    pieces = tokenized_pieces(documents, tokenizer or tokenizer_path(), SEQUENCE_TOKENS)
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    placed = pack(Scratch(spark, "packing").keep(pieces), SEQUENCE_TOKENS)
+    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")

@@ -170,7 +170,9 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     )
     scratch.drop(buckets)
     ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = scratch.keep(texts.join(ends, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(_sets, "id long, members binary"))
+    # These ids grow with the corpus, so they are never broadcast.
+    compared = texts.join(ends.hint("merge"), "id", "left_semi").dropDuplicates(["id"])
+    sets = scratch.keep(compared.mapInArrow(_sets, "id long, members binary"))
     links = (
         pairs.join(sets.select(F.col("id").alias("a"), F.col("members").alias("x")), "a")
         .join(sets.select(F.col("id").alias("b"), F.col("members").alias("y")), "b")
