@@ -12,7 +12,15 @@ from tripwise.llm.language_id import identify_language, learn_profiles
 from tripwise.llm.mixing import mix_sources
 from tripwise.llm.near_duplicates import near_duplicates
 from tripwise.llm.packing import pack, tokenized_pieces
+from tripwise.llm.personal_data import KINDS as PERSONAL_KINDS
+from tripwise.llm.personal_data import LEARNED as LEARNED_PERSONAL
+from tripwise.llm.personal_data import personal_data
 from tripwise.llm.scratch import Scratch
+from tripwise.llm.secrets import KINDS as SECRET_KINDS
+from tripwise.llm.secrets import LEARNED as LEARNED_SECRET
+from tripwise.llm.secrets import find_secrets
+from tripwise.llm.spans import count_of, listed
+from tripwise.llm.vector_duplicates import vector_duplicates
 
 #: Weights that the sources take in turn.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -59,3 +67,30 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer: str | None =
     pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     placed = pack(Scratch(spark, "packing").keep(pieces), SEQUENCE_TOKENS)
     return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every embedding among those of its label with a cosine of 0.98 or more."""
+    return vector_duplicates(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def _reported(found: DataFrame, base: tuple[str, ...], learned: str) -> DataFrame:
+    """Counts and a checksum of the spans that follow a fixed pattern, and the list of all spans."""
+    fixed = F.filter("spans", lambda s: s["kind"] != learned)
+    return found.select(
+        "doc_id",
+        *(count_of(F.col("spans"), kind).alias(f"n_{kind}") for kind in base),
+        F.sha2(listed(fixed, base), 256).alias("base_sha256"),
+        listed(F.col("spans"), (*base, learned)).alias("spans"),
+        *(c for c in found.columns if c not in ("doc_id", "spans")),
+    )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in every document."""
+    return _reported(personal_data(spark.read.parquet(f"{data_dir}/documents.parquet")), PERSONAL_KINDS, LEARNED_PERSONAL)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The credentials in every document, and how many are copied examples or look live."""
+    return _reported(find_secrets(spark.read.parquet(f"{data_dir}/documents.parquet")), SECRET_KINDS, LEARNED_SECRET)
