@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripwise.llm.chat_format import perspectives
 from tripwise.llm.exact_duplicates import exact_duplicates
 from tripwise.llm.language_id import identify_language, learn_profiles
 from tripwise.llm.mixing import mix_sources
@@ -15,6 +16,7 @@ from tripwise.llm.packing import pack, tokenized_pieces
 from tripwise.llm.personal_data import KINDS as PERSONAL_KINDS
 from tripwise.llm.personal_data import LEARNED as LEARNED_PERSONAL
 from tripwise.llm.personal_data import personal_data
+from tripwise.llm.repeated_passages import repeated_passages
 from tripwise.llm.scratch import Scratch
 from tripwise.llm.secrets import KINDS as SECRET_KINDS
 from tripwise.llm.secrets import LEARNED as LEARNED_SECRET
@@ -94,3 +96,16 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credentials in every document, and how many are copied examples or look live."""
     return _reported(find_secrets(spark.read.parquet(f"{data_dir}/documents.parquet")), SECRET_KINDS, LEARNED_SECRET)
+
+
+def repeated_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that share passages with others, with the words of theirs that can go."""
+    found = repeated_passages(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    spare = F.filter("passages", lambda p: ~p["first"])
+    words = F.aggregate(spare, F.lit(0).cast("long"), lambda total, p: total + p["words"])
+    return found.select("doc_id", F.size("passages").alias("n_passages"), words.alias("spare_words"), "passages")
+
+
+def conversation_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation, rendered from each of its speakers' perspective."""
+    return perspectives(spark.read.parquet(f"{data_dir}/conversations.parquet"))
