@@ -49,14 +49,6 @@ def paragraph_starts(words: np.ndarray) -> np.ndarray:
     return np.flatnonzero(first)
 
 
-def _paragraphs(words: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
-    """(start, words, sorted distinct shingles) of each paragraph long enough for a shingle."""
-    starts = paragraph_starts(words)
-    for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(words)]):
-        if end - start >= SHINGLE_WORDS:
-            yield start, end - start, np.unique(runs(words[start:end]))
-
-
 def _sign(text: str | None) -> np.ndarray:
     """One column per paragraph: start, words, a hash of its words, and its MinHash coordinates."""
     words = word_hashes(text)
@@ -87,13 +79,14 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shingles of the paragraph that begins at `start` in each row's text."""
+    """The shingles of the paragraphs that begin at `starts` in each row's text."""
     for batch in batches:
         sets = []
-        for text, starts in zip(batch.column("text"), batch.column("starts").to_pylist()):
-            wanted = set(starts)
-            found = {start: shingles.tobytes() for start, _, shingles in _paragraphs(word_hashes(text.as_py())) if start in wanted}
-            sets.append([found.get(start, b"") for start in starts])
+        for text, wanted in zip(batch.column("text"), batch.column("starts").to_pylist()):
+            words = word_hashes(text.as_py())
+            starts = paragraph_starts(words)
+            ends = dict(zip(starts.tolist(), [*starts[1:].tolist(), len(words)]))
+            sets.append([np.unique(runs(words[at : ends.get(at, at)])).tobytes() for at in wanted])
         yield pa.RecordBatch.from_arrays([batch.column("contents"), pa.array(sets, pa.list_(pa.binary()))], ["contents", "sets"])
 
 
