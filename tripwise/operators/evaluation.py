@@ -125,7 +125,7 @@ def area_under_roc(scored: DataFrame, label: str = "label", score: str = "score"
     # Negatives at a score beat the positives ranked strictly above them and tie with those at it.
     wins = F.col("neg") * ((F.col("cum_pos") - F.col("pos")) + F.col("pos") * 0.5)
     return ranked.groupBy(*group_cols).agg(
-        F.try_divide(F.sum(wins), F.sum("pos") * F.sum("neg")).alias("_auc"),
+        F.try_divide(F.sum(wins), F.sum("pos").cast("double") * F.sum("neg").cast("double")).alias("_auc"),
         F.sum("pos").alias("_p"),
         F.sum("neg").alias("_n"),
     ).select(

@@ -150,11 +150,12 @@ def quarantine_trips(
     tagged = place_trips(landing.select(*LANDING_COLUMNS), zone_map).withColumn("reject_reason", reject_reason())
     accepted = tagged.where(F.col("reject_reason").isNull()).select(*LANDING_COLUMNS)
     rejected = tagged.where(F.col("reject_reason").isNotNull()).select(*LANDING_COLUMNS, "reject_reason")
-    write_new_dataset(clean_trips(accepted), cleaned_uri)
+    cleaned = clean_trips(accepted)
+    write_new_dataset(cleaned, cleaned_uri)
     write_new_dataset(rejected, quarantine_uri)
-    written_rejects = read_dataset(spark, quarantine_uri)
+    written_rejects = read_dataset(spark, quarantine_uri, schema=rejected.schema)
     counts = (
-        month_counts(read_dataset(spark, cleaned_uri), "accepted_rows")
+        month_counts(read_dataset(spark, cleaned_uri, schema=cleaned.schema), "accepted_rows")
         .join(month_counts(written_rejects, "rejected_rows"), MONTH_PARTITION, "full_outer")
         .fillna(0)
     )

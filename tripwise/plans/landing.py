@@ -22,15 +22,17 @@ def union_trip_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the landing rows and write them as a new month-partitioned cleaned dataset."""
     uri = f"{new_run_dir(spark, 'clean_trips')}/cleaned"
-    write_new_dataset(inputs.cleaned(spark, data_dir), uri)
-    return read_dataset(spark, uri, LANDING_COLUMNS)
+    cleaned = inputs.cleaned(spark, data_dir)
+    write_new_dataset(cleaned, uri)
+    return read_dataset(spark, uri, LANDING_COLUMNS, schema=cleaned.schema)
 
 
 def trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive trusted rows from the cleaned rows and write them as a new trusted dataset."""
     uri = f"{new_run_dir(spark, 'trip_features')}/trusted"
-    write_new_dataset(_trip_features(inputs.cleaned(spark, data_dir), inputs.zone_map(spark, data_dir)), uri)
-    return read_dataset(spark, uri, TRUSTED_COLUMNS)
+    trusted = _trip_features(inputs.cleaned(spark, data_dir), inputs.zone_map(spark, data_dir))
+    write_new_dataset(trusted, uri)
+    return read_dataset(spark, uri, TRUSTED_COLUMNS, schema=trusted.schema)
 
 
 def labelled_trips(spark: SparkSession, data_dir: str) -> DataFrame:

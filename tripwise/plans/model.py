@@ -155,7 +155,7 @@ def batch_score_month(spark: SparkSession, data_dir: str, month: str = SCORED_MO
     scored = _score_trusted(spark, data_dir, trip_features(cleaned, inputs.zone_map(spark, data_dir)))
     uri = f"{new_run_dir(spark, 'batch_score_month')}/scored"
     write_new_dataset(scored, uri)
-    return read_dataset(spark, uri, SCORED_COLUMNS)
+    return read_dataset(spark, uri, SCORED_COLUMNS, schema=scored.schema)
 
 
 def model_drift_by_month(spark: SparkSession, data_dir: str, months: tuple[str, str] = DRIFT_MONTHS) -> DataFrame:

@@ -17,9 +17,13 @@ from tripwise.sources.trips import TRIP_FILE_PATTERN
 from tripwise.streaming.sources import landed_file_stream as _stream
 
 
-def _trip_stream(spark: SparkSession, data_dir: str):
-    """The trip tables of a folder as a stream of landed files, one file per micro-batch."""
-    return _stream(spark, data_dir, TRIP_FILE_PATTERN, files_per_trigger=1)
+#: New files that a micro-batch takes at most, unless the caller says otherwise.
+FILES_PER_BATCH = 1000
+
+
+def _trip_stream(spark: SparkSession, data_dir: str, files_per_batch: int):
+    """The trip tables of a folder as a stream of landed files."""
+    return _stream(spark, data_dir, TRIP_FILE_PATTERN, files_per_trigger=files_per_batch)
 
 
 def _run(query) -> None:
@@ -28,50 +32,52 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def stream_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_clean_trips(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Clean landed files as a stream, appending to a month-partitioned cleaned dataset."""
     run = new_run_dir(spark, "stream_clean_trips")
-    stream = jobs.clean_stream(_trip_stream(spark, data_dir))
+    stream = jobs.clean_stream(_trip_stream(spark, data_dir, files_per_batch))
     _run(jobs.append_by_month(stream, f"{run}/cleaned", f"{run}/checkpoint"))
     return read_dataset(spark, f"{run}/cleaned", LANDING_COLUMNS, schema=stream.schema)
 
 
-def stream_trusted_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trusted_features(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Turn landed files into trusted feature rows as a stream."""
     run = new_run_dir(spark, "stream_trusted_features")
-    stream = jobs.trusted_stream(_trip_stream(spark, data_dir), inputs.zone_map(spark, data_dir))
+    stream = jobs.trusted_stream(_trip_stream(spark, data_dir, files_per_batch), inputs.zone_map(spark, data_dir))
     _run(jobs.append_by_month(stream, f"{run}/trusted", f"{run}/checkpoint"))
     return read_dataset(spark, f"{run}/trusted", TRUSTED_COLUMNS, schema=stream.schema)
 
 
-def stream_rides_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rides_by_month(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Running trusted trips per request year and month as files stream in."""
     run = new_run_dir(spark, "stream_rides_by_month")
-    stream = jobs.rides_by_year_month_stream(_trip_stream(spark, data_dir), inputs.zone_map(spark, data_dir))
+    stream = jobs.rides_by_year_month_stream(_trip_stream(spark, data_dir, files_per_batch), inputs.zone_map(spark, data_dir))
     _run(jobs.publish_changelog(stream, f"{run}/counts", f"{run}/checkpoint"))
     return jobs.current_values(spark, f"{run}/counts", ["year", "month"], ["trips"])
 
 
-def stream_hourly_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_requests(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Requests per wall-clock hour as files stream in; late rows correct published counts."""
     run = new_run_dir(spark, "stream_hourly_requests")
-    stream = jobs.hourly_requests_stream(_trip_stream(spark, data_dir))
+    stream = jobs.hourly_requests_stream(_trip_stream(spark, data_dir, files_per_batch))
     _run(jobs.publish_changelog(stream, f"{run}/counts", f"{run}/checkpoint"))
     return jobs.current_values(spark, f"{run}/counts", ["window_start"], ["requests"])
 
 
-def stream_watermarked_requests(spark: SparkSession, data_dir: str, delay: str = "2 hours") -> DataFrame:
-    """Requests per hour with a watermark; rows for windows already closed are dropped."""
+def stream_watermarked_requests(spark: SparkSession, data_dir: str, delay: str = "2 hours", files_per_batch: int = 1) -> DataFrame:
+    """Requests per hour with a watermark; rows for windows already closed are dropped.
+
+    The watermark moves between micro-batches, so it needs several: by default each file is one."""
     run = new_run_dir(spark, "stream_watermarked_requests")
-    stream = jobs.watermarked_requests_stream(_trip_stream(spark, data_dir), delay)
+    stream = jobs.watermarked_requests_stream(_trip_stream(spark, data_dir, files_per_batch), delay)
     _run(jobs.publish_changelog(stream, f"{run}/counts", f"{run}/checkpoint", output_mode="append"))
     return jobs.current_values(spark, f"{run}/counts", ["window_start"], ["requests"])
 
 
-def stream_score_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_trips(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Score trusted trips with the stored tip model as files stream in."""
     run = new_run_dir(spark, "stream_score_trips")
     model = tip_model(spark, data_dir).model
-    stream = jobs.scored_stream(_trip_stream(spark, data_dir), inputs.zone_map(spark, data_dir), model)
+    stream = jobs.scored_stream(_trip_stream(spark, data_dir, files_per_batch), inputs.zone_map(spark, data_dir), model)
     _run(jobs.append_by_month(stream, f"{run}/scored", f"{run}/checkpoint"))
     return read_dataset(spark, f"{run}/scored", LABELLED_COLUMNS + ["probability", "prediction"], schema=stream.schema)

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from tripwise.schema import LANDING_COLUMNS, LANDING_SCHEMA
 
+
 def landed_file_stream(
     spark: SparkSession,
     source_dir: str,
@@ -15,12 +16,13 @@ def landed_file_stream(
     files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Trip files arriving in source_dir as a stream, read by column name under the landing
-    schema (older files' 32-bit ids widen to BIGINT). Each micro-batch takes at most
-    files_per_trigger new files (all new files when None)."""
-    reader = spark.readStream.schema(LANDING_SCHEMA).option("pathGlobFilter", pattern)
+    schema (older files' 32-bit ids widen to BIGINT). The pattern names files of source_dir or
+    folders of part files in it. Each micro-batch takes at most files_per_trigger new files (all
+    new files when None)."""
+    reader = spark.readStream.schema(LANDING_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(source_dir).select(*LANDING_COLUMNS)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{pattern}").select(*LANDING_COLUMNS)
 
 
 def _epoch_ntz() -> Column:
