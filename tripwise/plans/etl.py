@@ -8,6 +8,7 @@ names starting with ``_`` when reading), which is what lets a stopped run resume
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -112,20 +113,21 @@ def restate_months(
     """Apply re-landed files as replacements in the landing, cleaned and trusted datasets.
 
     Only months holding a file with more than one landed copy are rewritten, each with the rows
-    of its files' latest copies; other months stay untouched. The kept rows are staged first, since
-    a dataset cannot be overwritten while it is being read. A rerun finds no re-landed file and
-    changes nothing. Returns the restated months."""
+    of its files' latest copies; other months stay untouched. The kept rows are staged first, in a
+    new folder under staging_uri, since a dataset cannot be overwritten while it is being read. The
+    landing dataset is replaced last: after a stop at any point, a rerun still finds what is left to
+    restate, and after a complete run it changes nothing. Returns the restated months."""
     landing = read_dataset(spark, landing_uri)
     months = sorted(r[0] for r in relanded_months(landing).collect())
     if not months:
         return []
-    require_absent(spark, staging_uri)
+    staged = f"{staging_uri}/{uuid.uuid4().hex}"
     affected = read_dataset(spark, landing_uri, months=months)
-    write_new_dataset(keep_latest_copies(affected.select(*LANDING_COLUMNS)), staging_uri)
-    kept = read_dataset(spark, staging_uri)
+    write_new_dataset(keep_latest_copies(affected.select(*LANDING_COLUMNS)), staged)
+    kept = read_dataset(spark, staged)
+    replace_months(clean_trips(kept), cleaned_uri, months)
+    replace_months(trip_features(clean_trips(kept), zone_map), trusted_uri, months)
     replace_months(kept, landing_uri)
-    replace_months(clean_trips(kept), cleaned_uri)
-    replace_months(trip_features(read_dataset(spark, cleaned_uri, months=months), zone_map), trusted_uri)
     return months
 
 

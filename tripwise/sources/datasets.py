@@ -33,10 +33,11 @@ def write_new_dataset(df: DataFrame, uri: str) -> None:
     _for_write(df).write.mode("errorifexists").partitionBy(MONTH_PARTITION).parquet(uri)
 
 
-def replace_months(df: DataFrame, uri: str) -> None:
+def replace_months(df: DataFrame, uri: str, months: list[str] | None = None) -> None:
     """Write df's months into a dataset, replacing only those month partitions.
 
-    Months absent from df are left untouched (dynamic partition overwrite)."""
+    Months absent from df are left untouched (dynamic partition overwrite), except those named in
+    months, which are overwritten with no rows."""
     (
         _for_write(df)
         .write.mode("overwrite")
@@ -44,6 +45,11 @@ def replace_months(df: DataFrame, uri: str) -> None:
         .partitionBy(MONTH_PARTITION)
         .parquet(uri)
     )
+    if months:
+        filled = {row[0] for row in month_counts(df, "rows").collect()}
+        nothing = _partitioned(df).drop(MONTH_PARTITION).limit(0)
+        for month in sorted(set(months) - filled):
+            nothing.write.mode("overwrite").parquet(f"{uri}/{MONTH_PARTITION}={month}")
 
 
 def read_dataset(
