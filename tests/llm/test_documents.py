@@ -151,9 +151,14 @@ def test_plan_uses_every_piece_once():
         assert sum(lengths) <= 512
         np.add.at(placed, np.array(lengths), count)
     assert (placed == counts).all()
-    # No packing can do with fewer sequences than tokens fill, or than there are pieces over half of one.
-    least = max((counts * np.arange(513)).sum() / 512, counts[257:].sum())
-    assert sum(count for count, _ in plan) <= least * 1.005 + 1
+    # Piece by piece, longest first, into the fullest sequence with room.
+    room = np.zeros(513, dtype=int)
+    for length in np.repeat(np.arange(513), counts)[::-1]:
+        fits = np.flatnonzero(room[length:])
+        best = length + fits[0] if len(fits) else 512
+        room[best] -= len(fits) > 0
+        room[best - length] += 1
+    assert sum(count for count, _ in plan) <= room.sum() * 1.002
 
 
 def test_language_of_held_out_documents(spark, data_root):
