@@ -6,9 +6,11 @@ spreads the shingle hashes, the second is shifted by one place for each coordina
 shingle sets decide.
 
 Large groups never meet as all pairs. Documents with the same shingle set form one class and only
-its smallest document goes on. Within a bucket, a document is compared with the bucket's first
-document and with its neighbours in an order that puts similar signatures together. A bucket may
-span several tasks, so a very common one needs no large task.
+its smallest document goes on. Within a bucket, a document is first compared with the bucket's first
+document and with its neighbours in an order that puts similar signatures together. That links nearly
+all of a large group. The documents of a bucket that are still apart from its largest component are
+then compared with every other component there, so no link of a bucket is lost. Both steps divide a
+very common bucket among tasks.
 """
 
 from __future__ import annotations
@@ -31,6 +33,11 @@ ROWS = 5
 SIMILAR = 75
 #: Neighbours in a bucket's order that a document is compared with.
 NEIGHBOURS = 3
+#: Of the lowest bits of two signatures' coordinates, how many may differ. A pair at the threshold
+#: differs in an eighth of them on average, and in more than this many with a probability of 5e-6.
+DIFFERENT_BITS = 53
+#: Tasks among which the documents of a crowded bucket are divided.
+_PARTS = 16
 
 
 def _mix32(x: np.ndarray) -> np.ndarray:
@@ -52,9 +59,15 @@ def signature(hashes: np.ndarray, size: int = BANDS * ROWS) -> np.ndarray:
     return least
 
 
+def low_bits(coordinates: np.ndarray) -> np.ndarray:
+    """The lowest bit of each coordinate, as 64-bit numbers."""
+    packed = np.packbits((coordinates & 1).astype(np.uint8))
+    return np.pad(packed, (0, -len(packed) % 8)).view(np.int64)
+
+
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counts, digests, signatures = [], [], []
+        counts, digests, signatures, bits = [], [], [], []
         for text in batch.column(1):
             found = shingles(text.as_py())
             counts.append(len(found))
@@ -62,13 +75,22 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 digests.append(
                     np.array([np.add.reduce(mix64(found)), np.bitwise_xor.reduce(found), len(found)], "<u8").tobytes()
                 )
-                signatures.append(signature(found).tobytes())
+                coordinates = signature(found)
+                signatures.append(coordinates.tobytes())
+                bits.append(low_bits(coordinates))
             else:
                 digests.append(None)
                 signatures.append(None)
+                bits.append(None)
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()), pa.array(signatures, pa.binary())],
-            ["id", "n_shingles", "digest", "signature"],
+            [
+                batch.column(0),
+                pa.array(counts, pa.int64()),
+                pa.array(digests, pa.binary()),
+                pa.array(signatures, pa.binary()),
+                pa.array(bits, pa.list_(pa.int64())),
+            ],
+            ["id", "n_shingles", "digest", "signature", "bits"],
         )
 
 
@@ -140,6 +162,50 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs whose whole shingle sets are similar."""
+    return (
+        pairs.join(sets.select(F.col("id").alias("a"), F.col("members").alias("x")), "a")
+        .join(sets.select(F.col("id").alias("b"), F.col("members").alias("y")), "b")
+        .mapInArrow(_verified, "a long, b long")
+    )
+
+
+def _still_apart(crowded: DataFrame, joined: DataFrame, signed: DataFrame, scratch: Scratch) -> DataFrame:
+    """Pairs (a, b) of a crowded bucket that are in different components and may be similar.
+
+    One of the two is always outside the bucket's largest component, so the members of a large
+    group are not compared with each other again."""
+    component = F.coalesce("component", "id").alias("component")
+    rows = scratch.keep(
+        crowded.join(joined.withColumnRenamed("node", "id"), "id", "left").select("bucket", "id", "n", component)
+    )
+    largest = (
+        rows.groupBy("bucket", "component")
+        .agg(F.count("*").alias("members"))
+        .groupBy("bucket")
+        .agg(F.max_by("component", F.struct("members", "component")).alias("largest"), F.count("*").alias("apart"))
+        .where("apart > 1")
+        .drop("apart")
+    )
+    words = -(-BANDS * ROWS // 64)
+    bits = signed.select("id", *(F.col("bits")[k].alias(f"bits{k}") for k in range(words)))
+    split = scratch.keep(rows.join(largest, "bucket").join(bits, "id"))
+    others = split.drop("largest").withColumn("part", F.pmod(F.xxhash64("id"), F.lit(_PARTS)))
+    strays = split.where("component <> largest").select(
+        *(F.col(c).alias(f"{c}_") for c in split.columns), F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1))).alias("part_")
+    )
+    different = sum((F.bit_count(F.col(f"bits{k}").bitwiseXOR(F.col(f"bits{k}_"))) for k in range(words)), F.lit(0))
+    meet = (
+        (F.col("bucket") == F.col("bucket_"))
+        & (F.col("part") == F.col("part_"))
+        & (F.col("component") != F.col("component_"))
+        & (100 * F.least("n", "n_") >= SIMILAR * F.greatest("n", "n_"))
+        & (different <= DIFFERENT_BITS)
+    )
+    return others.join(strays, meet).select(F.least("id", "id_").alias("a"), F.greatest("id", "id_").alias("b")).distinct()
+
+
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Group documents whose sets of five-word shingles share 75% or more.
 
@@ -155,7 +221,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
         "id is not null"
     )
     signed = scratch.keep(
-        texts.mapInArrow(_sign, "id long, n_shingles long, digest binary, signature binary")
+        texts.mapInArrow(_sign, "id long, n_shingles long, digest binary, signature binary, bits array<long>")
     )
     classes = scratch.keep(signed.where("digest is not null").groupBy("digest").agg(F.min("id").alias("first")))
     firsts = signed.join(classes.select(F.col("first").alias("id")), "id", "left_semi")
@@ -168,17 +234,17 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
         .mapInArrow(_candidates, "a long, b long")
         .distinct()
     )
+    # In smaller buckets, the first document and the neighbours are all there are.
+    large = buckets.groupBy("bucket").agg(F.count("*").alias("members")).where(F.col("members") > NEIGHBOURS + 2)
+    crowded = scratch.keep(buckets.join(large, "bucket", "left_semi").select("bucket", "id", "n"))
     scratch.drop(buckets)
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).unionByName(crowded.select("id")).distinct()
     # These ids grow with the corpus, so they are never broadcast.
     compared = texts.join(ends.hint("merge"), "id", "left_semi").dropDuplicates(["id"])
     sets = scratch.keep(compared.mapInArrow(_sets, "id long, members binary"))
-    links = (
-        pairs.join(sets.select(F.col("id").alias("a"), F.col("members").alias("x")), "a")
-        .join(sets.select(F.col("id").alias("b"), F.col("members").alias("y")), "b")
-        .mapInArrow(_verified, "a long, b long")
-    )
-    joined = components(links, scratch)
+    joined = components(_verify(pairs, sets), scratch)
+    apart = scratch.keep(_still_apart(crowded, joined, firsts, scratch))
+    joined = components(_verify(apart, sets).unionByName(joined.toDF("a", "b")), scratch)
     scratch.drop(sets)
     groups = classes.join(joined, classes["first"] == joined["node"], "left").select(
         "digest", F.coalesce("component", "first").alias("component_id")
