@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from tripwise.llm.exact_duplicates import exact_duplicates
 from tripwise.llm.language_id import identify_language, learn_profiles
 from tripwise.llm.mixing import mix_sources, source_targets
-from tripwise.llm.near_duplicates import near_duplicates
+from tripwise.llm.near_duplicates import near_duplicates, parity
 from tripwise.llm.packing import pack_documents, plan_sequences
 from tripwise.llm.repeated_passages import repeated_passages
 
@@ -171,3 +171,27 @@ def test_language_of_held_out_documents(spark, data_root):
     assert sum(right) >= 0.95 * len(right) > 100
     odd = identify_language(spark.createDataFrame([(1, None), (2, "12 $%"), (3, "")], "doc_id long, text string"), profiles)
     assert {(r["lang_pred"], r["score"]) for r in odd.collect()} == {("und", 0.0)}
+
+
+def test_near_duplicates_of_a_large_group_match_all_pairs(spark):
+    """Many copies of one text, made up here, whose similarities lie around the threshold."""
+    rng = random.Random(5)
+    base, texts = _words(rng, 120), []
+    for _ in range(150):
+        copy = list(base)
+        for _ in range(rng.randint(1, 5)):
+            copy[rng.randrange(len(copy))] = _words(rng, 1)[0]
+        texts.append(" ".join(copy))
+    sets = [_shingles(t) for t in texts]
+    linked = [(i, j) for j in range(150) for i in range(j) if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j])]
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r["component_id"] for r in found.orderBy("doc_id").collect()] == _components(150, linked)
+
+
+def test_parity_never_exceeds_the_difference_of_two_sets():
+    rng = np.random.default_rng(5)
+    for common, left, right in [(0, 0, 0), (100, 20, 3), (5000, 900, 700)]:
+        hashes = np.unique(rng.integers(0, 1 << 63, common + left + right, dtype=np.uint64))
+        a, b = hashes[: common + left], np.r_[hashes[:common], hashes[common + left :]]
+        differ = sum(int(x).bit_count() for x in (parity(a) ^ parity(b)).view(np.uint64))
+        assert differ <= left + right and (differ - left - right) % 2 == 0

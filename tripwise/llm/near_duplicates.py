@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripwise.llm.components import components
@@ -36,6 +36,9 @@ NEIGHBOURS = 3
 #: Of the lowest bits of two signatures' coordinates, how many may differ. A pair at the threshold
 #: differs in an eighth of them on average, and in more than this many with a probability of 5e-6.
 DIFFERENT_BITS = 53
+#: Parity bits of a shingle set. Two sets differ in at least as many shingles as in parity bits, so a
+#: pair that differs in too many bits can't be similar. This tells most sets of up to 1,500 shingles.
+PARITY_BITS = 1024
 #: Tasks among which the documents of a crowded bucket are divided.
 _PARTS = 16
 
@@ -65,6 +68,11 @@ def low_bits(coordinates: np.ndarray) -> np.ndarray:
     return np.pad(packed, (0, -len(packed) % 8)).view(np.int64)
 
 
+def parity(hashes: np.ndarray) -> np.ndarray:
+    """Whether an odd number of hashes falls on each of PARITY_BITS places, as 64-bit numbers."""
+    return low_bits(np.bincount((hashes % PARITY_BITS).astype(np.int64), minlength=PARITY_BITS))
+
+
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts, digests, signatures, bits = [], [], [], []
@@ -148,8 +156,15 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [shingles(text.as_py()).tobytes() for text in batch.column(1)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["id", "members"])
+        found = [shingles(text.as_py()) for text in batch.column(1)]
+        yield pa.RecordBatch.from_arrays(
+            [
+                batch.column(0),
+                pa.array([f.tobytes() for f in found], pa.binary()),
+                pa.array([parity(f) for f in found], pa.list_(pa.int64())),
+            ],
+            ["id", "members", "parity"],
+        )
 
 
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,7 +186,12 @@ def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def _still_apart(crowded: DataFrame, joined: DataFrame, signed: DataFrame, scratch: Scratch) -> DataFrame:
+def _different(bits: str, count: int) -> Column:
+    """In how many of `count` bits the arrays `bits` and `bits_` differ."""
+    return sum((F.bit_count(F.col(bits)[k].bitwiseXOR(F.col(f"{bits}_")[k])) for k in range(-(-count // 64))), F.lit(0))
+
+
+def _still_apart(crowded: DataFrame, joined: DataFrame, sketches: DataFrame, scratch: Scratch) -> DataFrame:
     """Pairs (a, b) of a crowded bucket that are in different components and may be similar.
 
     One of the two is always outside the bucket's largest component, so the members of a large
@@ -188,20 +208,19 @@ def _still_apart(crowded: DataFrame, joined: DataFrame, signed: DataFrame, scrat
         .where("apart > 1")
         .drop("apart")
     )
-    words = -(-BANDS * ROWS // 64)
-    bits = signed.select("id", *(F.col("bits")[k].alias(f"bits{k}") for k in range(words)))
-    split = scratch.keep(rows.join(largest, "bucket").join(bits, "id"))
+    split = scratch.keep(rows.join(largest, "bucket").join(sketches, "id"))
     others = split.drop("largest").withColumn("part", F.pmod(F.xxhash64("id"), F.lit(_PARTS)))
     strays = split.where("component <> largest").select(
         *(F.col(c).alias(f"{c}_") for c in split.columns), F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1))).alias("part_")
     )
-    different = sum((F.bit_count(F.col(f"bits{k}").bitwiseXOR(F.col(f"bits{k}_"))) for k in range(words)), F.lit(0))
     meet = (
         (F.col("bucket") == F.col("bucket_"))
         & (F.col("part") == F.col("part_"))
         & (F.col("component") != F.col("component_"))
         & (100 * F.least("n", "n_") >= SIMILAR * F.greatest("n", "n_"))
-        & (different <= DIFFERENT_BITS)
+        & (_different("bits", BANDS * ROWS) <= DIFFERENT_BITS)
+        # Of n + n_ shingles, similar sets have at most this share on one side only.
+        & ((100 + SIMILAR) * _different("parity", PARITY_BITS) <= (100 - SIMILAR) * (F.col("n") + F.col("n_")))
     )
     return others.join(strays, meet).select(F.least("id", "id_").alias("a"), F.greatest("id", "id_").alias("b")).distinct()
 
@@ -241,9 +260,10 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).unionByName(crowded.select("id")).distinct()
     # These ids grow with the corpus, so they are never broadcast.
     compared = texts.join(ends.hint("merge"), "id", "left_semi").dropDuplicates(["id"])
-    sets = scratch.keep(compared.mapInArrow(_sets, "id long, members binary"))
+    sets = scratch.keep(compared.mapInArrow(_sets, "id long, members binary, parity array<long>"))
     joined = components(_verify(pairs, sets), scratch)
-    apart = scratch.keep(_still_apart(crowded, joined, firsts, scratch))
+    sketches = signed.select("id", "bits").join(sets.select("id", "parity"), "id")
+    apart = scratch.keep(_still_apart(crowded, joined, sketches, scratch))
     joined = components(_verify(apart, sets).unionByName(joined.toDF("a", "b")), scratch)
     scratch.drop(sets)
     groups = classes.join(joined, classes["first"] == joined["node"], "left").select(
