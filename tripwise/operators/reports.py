@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tripwise.functions import company_name, month_start, source_month
 from tripwise.operators.ranking import exact_quantiles, freeze_small, quantile_sketch, quantiles_from_sketch
 from tripwise.operators.zones import UNKNOWN_BOROUGH, place_trips
-from tripwise.schema import CATEGORY_COLUMNS, CORRELATION_COLUMNS
+from tripwise.schema import CALENDAR_COLUMNS, CATEGORY_COLUMNS, CORRELATION_COLUMNS
 
 
 def _trips() -> Column:
@@ -214,6 +214,35 @@ def category_share_by_month(trusted: DataFrame, columns: list[str] = CATEGORY_CO
     return counts.withColumn("share", F.col("rows") / F.sum("rows").over(month_rows))
 
 
+def tip_association(labelled: DataFrame, columns: list[str] = CATEGORY_COLUMNS + CALENDAR_COLUMNS) -> DataFrame:
+    """How strongly each encoded column goes with the label: Pearson's chi-square statistic and
+    Cramer's V over its non-NULL rows.
+
+    Both are NULL for a column with fewer than two values or only one label."""
+    long = labelled.select("label", *(F.col(c).cast("string").alias(c) for c in columns)).unpivot(
+        ["label"], columns, "column_name", "value"
+    )
+    good = F.sum(F.col("label").cast("double")).alias("good")
+    values = long.groupBy("column_name", "value").agg(F.count("value").alias("n"), good)
+    column = Window.partitionBy("column_name")
+    present = F.col("value").isNotNull()
+    share = F.sum(F.when(present, F.col("good"))).over(column) / F.sum("n").over(column)
+    expected = F.col("n") * F.col("share")
+    totals = (
+        values.withColumn("share", F.when(F.sum("n").over(column) > 0, share))
+        .groupBy("column_name")
+        .agg(
+            F.sum("n").alias("rows"),
+            F.count("value").alias("categories"),
+            F.sum(
+                F.when(present & (F.col("share") > 0) & (F.col("share") < 1), (F.col("good") - expected) ** 2 / (expected * (1 - F.col("share"))))
+            ).alias("chi2"),
+        )
+    )
+    chi2 = F.when(F.col("categories") > 1, F.col("chi2"))
+    return totals.select("column_name", "rows", "categories", chi2.alias("chi2"), F.sqrt(chi2 / F.col("rows")).alias("cramers_v"))
+
+
 def category_index(labelled: DataFrame, columns: list[str] = CATEGORY_COLUMNS) -> DataFrame:
     """Per category column, its non-NULL values by falling frequency (ties by value, byte order)
     numbered from 0: the order a frequency-ordered string indexer gives."""

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripwise.operators.cleaning import clean_trips, reject_reason
 from tripwise.operators.copies import keep_latest_copies, relanded_months
@@ -79,7 +80,8 @@ def run_monthly_etl(
         batch = todo[start : start + step]
         rows = landing.where(F.col(MONTH_PARTITION).isin(batch))
         replace_months(clean_trips(rows), cleaned_uri)
-        cleaned = read_dataset(spark, cleaned_uri, months=batch)
+        schema = clean_trips(rows.select(*LANDING_COLUMNS)).schema
+        cleaned = read_dataset(spark, cleaned_uri, months=batch, schema=schema)
         replace_months(trip_features(cleaned, zone_map), trusted_uri)
         for m in batch:
             write_marker(spark, f"{trusted_uri}/{DONE_FOLDER}/{m}")
@@ -90,7 +92,7 @@ def etl_counts(spark: SparkSession, landing: DataFrame, cleaned_uri: str, truste
     counts = month_counts(landing, "landing_rows")
     for uri, name in ((cleaned_uri, "cleaned_rows"), (trusted_uri, "trusted_rows")):
         if path_exists(spark, uri):
-            written = month_counts(read_dataset(spark, uri), name)
+            written = month_counts(read_dataset(spark, uri, schema=T.StructType([])), name)
         else:  # nothing written yet: no month kept a row
             written = spark.createDataFrame([], f"{MONTH_PARTITION} string, {name} bigint")
         counts = counts.join(written, MONTH_PARTITION, "left")

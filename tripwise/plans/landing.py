@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripwise.operators import copies
+from tripwise.operators.cleaning import clean_trips as _clean_trips
 from tripwise.operators.features import trip_features as _trip_features
 from tripwise.plans import etl, inputs
 from tripwise.schema import LABELLED_COLUMNS, LANDING_COLUMNS, TRUSTED_COLUMNS
@@ -59,11 +60,35 @@ def landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return etl.land_files(spark, _sources(data_dir), f"{new_run_dir(spark, 'landing_ingest')}/landing")
 
 
-def monthly_etl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run cleaning and features over every landed month, writing cleaned and trusted datasets."""
-    run = new_run_dir(spark, "monthly_etl")
+def monthly_etl(
+    spark: SparkSession, data_dir: str, run_dir: str | None = None, months_per_batch: int | None = None
+) -> DataFrame:
+    """Run cleaning and features over every landed month, writing cleaned and trusted datasets.
+
+    They are written to run_dir, or else to a new folder. Called again with the run_dir of a run that
+    stopped, the job finishes the months that are left, months_per_batch at a time."""
+    run = run_dir or new_run_dir(spark, "monthly_etl")
     landing = with_source_month(inputs.landing(spark, data_dir))
-    return etl.run_monthly_etl(spark, landing, inputs.zone_map(spark, data_dir), f"{run}/cleaned", f"{run}/trusted")
+    zones = inputs.zone_map(spark, data_dir)
+    return etl.run_monthly_etl(spark, landing, zones, f"{run}/cleaned", f"{run}/trusted", months_per_batch)
+
+
+def new_month_etl(spark: SparkSession, data_dir: str, month: str = "2023-01", run_dir: str | None = None) -> DataFrame:
+    """Take one landed month through cleaning and features and return its trusted rows.
+
+    The month is added to the cleaned and trusted datasets in run_dir, or else in a new folder, whose
+    other months stay as they are. A month that is already finished there is not written again."""
+    run = run_dir or new_run_dir(spark, "new_month_etl")
+    landing = with_source_month(inputs.in_month(inputs.landing(spark, data_dir), month))
+    zones = inputs.zone_map(spark, data_dir)
+    etl.run_monthly_etl(spark, landing, zones, f"{run}/cleaned", f"{run}/trusted")
+    schema = _trip_features(_clean_trips(landing), zones).select(*TRUSTED_COLUMNS).schema
+    return read_dataset(spark, f"{run}/trusted", TRUSTED_COLUMNS, months=[month], schema=schema)
+
+
+def restatement_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trip rows that each re-landed monthly file added and removed against its previous copy."""
+    return copies.restatement_changes(inputs.landing(spark, data_dir))
 
 
 def month_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,11 +104,12 @@ def month_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected landing rows with the first rule each breaks; accepted rows go to a cleaned
-    dataset."""
+    dataset, and the accepted and rejected rows of each month to a table beside it."""
     run = new_run_dir(spark, "quarantine_bad_trips")
     result = etl.quarantine_trips(
         spark, inputs.landing(spark, data_dir), inputs.zone_map(spark, data_dir), f"{run}/cleaned", f"{run}/quarantine"
     )
+    result.counts.coalesce(1).write.parquet(f"{run}/counts")
     return result.rejected
 
 

@@ -35,7 +35,7 @@ def tip_model(spark: SparkSession, data_dir: str) -> training.TrainedModel:
     The store key digests the source tables' files and the training setup."""
     labelled = inputs.labelled_training_year(spark, data_dir)
     sources = [table_path(data_dir, t) for t in (*TRIP_TABLES, ZONES_TABLE)]
-    key = files_signature(spark, sources, salt=MODEL_SETUP)
+    key = files_signature(spark, sources, salt=f"{MODEL_SETUP}-{training.setup()}")
     return training.load_or_train(spark, labelled, f"{shared_root(spark)}/tripwise/models", inputs_key=key)
 
 
@@ -196,6 +196,7 @@ def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     cm = evaluation.confusion_matrix(scored)
     metrics = holdout_report(scored)
+    curve = checkpointed(evaluation.roc_curve(scored, score="probability"))
     metric_names = ["holdout_rows", "tn", "fp", "fn", "tp", "auc", "accuracy", "precision", "recall", "f1", "majority_share"]
     parts = [
         rows(cm, "confusion_matrix", F.concat(F.lit("label="), F.col("label")), F.lit("pred_0"), F.col("pred_0")),
@@ -207,8 +208,8 @@ def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(None),
             F.col("v"),
         ),
-        rows(evaluation.roc_curve(scored, score="probability"), "roc_fpr", F.col("point"), F.col("threshold"), F.col("fpr")),
-        rows(evaluation.roc_curve(scored, score="probability"), "roc_tpr", F.col("point"), F.col("threshold"), F.col("tpr")),
+        rows(curve, "roc_fpr", F.col("point"), F.col("threshold"), F.col("fpr")),
+        rows(curve, "roc_tpr", F.col("point"), F.col("threshold"), F.col("tpr")),
         rows(tm.cv_table, "cross_validation", F.col("reg_param"), F.col("elastic_net_param"), F.col("mean_auc")),
         rows(best_model_params(spark, data_dir), "best_model_params", F.col("param"), F.lit(None), F.col("value")),
         rows(reports.correlation_matrix(trusted), "correlation", F.col("x"), F.col("y"), F.col("r")),

@@ -106,6 +106,11 @@ def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.category_index(inputs.labelled_training_year(spark, data_dir))
 
 
+def tip_association(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each encoded model column goes with good tips, over the labelled 2020 trips."""
+    return reports.tip_association(inputs.labelled_training_year(spark, data_dir))
+
+
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlations of distance, duration, fare, tip, calendar fields and wait, long form."""
     return reports.correlation_matrix(inputs.trusted(spark, data_dir))
