@@ -1,15 +1,19 @@
 """Personal data in texts: e-mail addresses, network addresses, card and phone numbers.
 
 Four patterns find what has a checkable form. What they miss is learned from context: a found
-identifier's shape and the word before it make a lexical pattern, and every long number of the
-corpus that stands in the same pattern is a candidate. Patterns and candidates score each other over
-a few rounds, and candidates in patterns of high confidence are reported as `context`. All of it is
-DataFrame operations; the corpus is read once.
+identifier's shape and the word before it make a lexical pattern, and whatever else in the corpus
+stands in the same pattern is a candidate. Patterns and candidates score each other over a few rounds,
+and candidates in patterns of high confidence are reported as `context`.
+
+A shape leaves out how an identifier is written. For numbers it is the lengths of their groups of
+digits, whatever separates these, with and without a phone number's country code. For e-mail addresses
+it is the number of labels and the top-level domain, and "ann at example dot org" has the same shape
+as the address it spells. All of it is DataFrame operations; the corpus is read once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwise.llm.scratch import Scratch
@@ -26,9 +30,14 @@ _PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-_NUMBER = r"[0-9](?:[./-]?[0-9])++"
-#: Digits that a number must have to be taken for an identifier.
-_DIGITS = 8
+#: Groups of digits with what may separate them, and one such group.
+_NUMBERS = r"[0-9(][0-9\x20()./-]*+"
+_GROUP = r"\([0-9]++\)|[0-9]++"
+#: Digits of the shortest network address and of the longest card number.
+_DIGITS = (4, 19)
+#: An @ that is spelled out or set apart, and the two to five labels after it.
+_LABELS = r"[A-Za-z0-9-]++(?:(?:\x20dot\x20|\.|\x20(?!dot\x20))[A-Za-z0-9-]++){1,4}"
+_AT = rf"(?:\x20(?:[aA][tT]\x20|@\x20?)|\x20?[(\[][aA][tT][)\]]\x20?|@\x20)(?=({_LABELS}))"
 
 #: Rounds in which patterns and candidates score each other.
 ROUNDS = 3
@@ -62,42 +71,139 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _groups(digits: Column) -> Column:
+    """The shape of a number: its groups of digits, with 9 for each digit."""
+    return F.trim(F.regexp_replace(F.translate(digits, "012345678+()./-", "999999999      "), "\\x20+", " "))
+
+
+def _before(left: Column) -> Column:
+    """The last word of a text, or its shape if it is a number."""
+    return F.translate(F.lower(F.regexp_extract(left, r"([\p{L}\p{N}]++)[^\p{L}\p{N}]*+$", 1)), "012345678", "999999999")
+
+
+def _pattern(before: Column, shape: Column) -> Column:
+    return F.concat_ws("|", before, shape)
+
+
+def _address(labels: Column) -> Column:
+    """The shape of an e-mail address, from the labels of its domain."""
+    return F.concat(F.lit("@"), F.size(labels).cast("string"), F.lit("."), F.lower(F.element_at(labels, -1)))
+
+
+def _seeds(kind: str, m: Column) -> Column:
+    """The patterns in which a found identifier stands, each with the identifier's value."""
+
+    def seed(shape: Column, value: Column) -> Column:
+        return F.struct(_pattern(_before(m["left"]), shape).alias("pattern"), F.xxhash64(value).alias("value"))
+
+    if kind == "email":
+        labels = F.split(F.substring_index(m["value"], "@", -1), r"\.")
+        return F.array(seed(_address(labels), F.lower(m["value"])))
+    forms = [m["value"]]
+    if kind == "phone":
+        forms.append(F.regexp_replace(m["value"], r"^\+[0-9]{1,3}[^0-9]+", ""))
+    return F.array(*[seed(_groups(form), _digits(form)) for form in forms])
+
+
 def _known(text: Column) -> Column:
-    """The spans of the four patterns."""
+    """The spans of the four patterns, with their seeds."""
     needs = {"email": text.contains("@"), "phone": text.contains("+")}
-    none = F.expr("cast(array() as array<struct<kind:string,start:bigint,end:bigint>>)")
+    seeds = "array<struct<pattern:string,value:bigint>>"
+    none = F.expr(f"cast(array() as array<struct<kind:string,start:bigint,end:bigint,seeds:{seeds}>>)")
 
     def spans(kind: str) -> Column:
         found = F.filter(matches(text, _PATTERNS[kind]), lambda m: m.isNotNull() & _valid(kind, m["value"]))
-        found = F.transform(found, lambda m: F.struct(F.lit(kind).alias("kind"), m["start"], m["end"]))
+        found = F.transform(
+            found, lambda m: F.struct(F.lit(kind).alias("kind"), m["start"], m["end"], _seeds(kind, m).alias("seeds"))
+        )
         return F.when(needs.get(kind, text.rlike("[0-9]")), found).otherwise(none)
 
     return F.concat(*[spans(kind) for kind in KINDS])
 
 
-def _shape(value: Column) -> Column:
-    """Digits as 9 and letters as a, with what stands between them."""
-    return F.regexp_replace(F.regexp_replace(value, r"\p{L}+", "a"), "[0-9]", "9")
+def _numbers(text: Column) -> Column:
+    """Runs of groups of digits: start, the word before, and the groups."""
+    long_enough = F.filter(matches(text, _NUMBERS), lambda m: m.isNotNull() & (F.length(_digits(m["value"])) >= _DIGITS[0]))
+    found = F.transform(long_enough, lambda m: F.struct(m["start"], _before(m["left"]).alias("before"), m["value"]))
+    return F.when(text.rlike("[0-9]{2}|[0-9][^0-9]{1,3}[0-9]"), found)
 
 
-def _candidates(text: Column, known: Column) -> Column:
-    """Long numbers, each with its pattern and whether it belongs to a known span."""
-    numbers = F.filter(matches(text, _NUMBER), lambda m: m.isNotNull() & (F.length(_digits(m["value"])) >= _DIGITS))
+def _spelled(text: Column) -> Column:
+    """Places that may spell an e-mail address: start, the word before, the name, the @ and what follows."""
+    following = F.regexp_extract_all(text, F.lit(_AT), F.lit(1))
 
-    def candidate(m: Column) -> Column:
-        word = F.lower(F.regexp_extract(m["left"], r"(\S+)\s*$", 1))
-        # A word with digits, such as another identifier, stands for all of its shape.
-        before = F.when(word.rlike("[0-9]"), _shape(word)).otherwise(word)
-        return F.struct(
-            m["start"],
-            m["end"],
-            F.xxhash64(m["value"]).alias("value"),
-            F.concat_ws(" ", before, _shape(m["value"])).alias("pattern"),
-            F.exists(known, lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"])).alias("known"),
+    def place(m: Column, labels: Column) -> Column:
+        name = F.regexp_extract(m["left"], r"[A-Za-z0-9._%+-]++$", 0)
+        rest = F.left(m["left"], F.length(m["left"]) - F.length(name))
+        # Without a word between this @ and the one before it, that one is the word before.
+        before = F.when((F.trim(rest) == "") & (m["start"] > F.length(m["left"])), "at").otherwise(_before(rest))
+        return F.when(
+            m.isNotNull() & (name != ""),
+            F.struct(
+                (m["start"] - F.length(name)).alias("start"),
+                before.alias("before"),
+                F.lower(name).alias("name"),
+                m["end"].alias("domain"),
+                labels.alias("labels"),
+            ),
         )
 
-    found = F.transform(numbers, candidate)
-    return F.when(text.rlike("[0-9]"), found)
+    found = F.filter(F.zip_with(matches(text, _AT), following, place), lambda place: place.isNotNull())
+    return F.when(text.rlike(r"[\x20(\[][aA][tT][\x20)\]]|\x20@|@\x20"), found)
+
+
+def _free(known: Column, start: Column, end: Column) -> Column:
+    return ~F.exists(known, lambda k: (k["start"] < end) & (start < k["end"]))
+
+
+def _number_candidates(numbers: Column, known: Column) -> Column:
+    """Every sequence of neighbouring groups that has as many digits as an identifier."""
+
+    def of_run(run: Column) -> Column:
+        groups = F.filter(matches(run["value"], _GROUP), lambda g: g.isNotNull())
+        groups = F.transform(groups, lambda g: F.struct(g["start"], g["end"], _digits(g["value"]).alias("digits")))
+        return F.transform(F.array(groups), lambda groups: F.flatten(F.transform(groups, lambda g, at: from_group(run, groups, g, at))))[0]
+
+    def from_group(run: Column, groups: Column, first: Column, at: Column) -> Column:
+        before = F.when(at == 0, run["before"]).otherwise(_groups(F.get(groups, at - 1)["digits"]))
+        ahead = F.slice(groups, at + 1, F.lit(_DIGITS[1]))
+
+        def up_to(last: Column, count: Column) -> Column:
+            digits = F.transform(F.slice(ahead, F.lit(1), count + 1), lambda g: g["digits"])
+            return F.struct(
+                (run["start"] + first["start"]).alias("start"),
+                (run["start"] + last["end"]).alias("end"),
+                F.array_join(digits, "").alias("digits"),
+                _pattern(before, _groups(F.array_join(digits, " "))).alias("pattern"),
+            )
+
+        return F.filter(F.transform(ahead, up_to), lambda c: F.length(c["digits"]).between(*_DIGITS))
+
+    found = F.filter(F.flatten(F.transform(numbers, of_run)), lambda c: _free(known, c["start"], c["end"]))
+    return F.transform(found, lambda c: F.struct(c["start"], c["end"], c["pattern"], F.xxhash64(c["digits"]).alias("value")))
+
+
+def _spelled_candidates(spelled: Column, known: Column) -> Column:
+    """Each spelled address with two, three, four and five labels, as far as there are as many."""
+
+    def of_place(place: Column) -> Column:
+        def with_labels(more: int) -> Column:
+            domain = F.regexp_extract(place["labels"], "^" + _LABELS.replace("{1,4}", f"{{{more}}}"), 0)
+            labels = F.split(domain, r"\x20dot\x20|\.|\x20")
+            return F.when(
+                domain != "",
+                F.struct(
+                    place["start"],
+                    (place["domain"] + F.length(domain)).alias("end"),
+                    _pattern(place["before"], _address(labels)).alias("pattern"),
+                    F.xxhash64(F.concat(place["name"], F.lit("@"), F.lower(F.array_join(labels, ".")))).alias("value"),
+                ),
+            )
+
+        return F.array(*[with_labels(more) for more in range(1, 5)])
+
+    found = F.flatten(F.transform(spelled, of_place))
+    return F.filter(found, lambda c: c.isNotNull() & _free(known, c["start"], c["end"]))
 
 
 def confident_patterns(edges: DataFrame, scratch: Scratch) -> DataFrame:
@@ -133,18 +239,33 @@ def personal_data(documents: DataFrame, id_column: str = "doc_id", text_column:
     scratch = Scratch(documents.sparkSession, "personal_data")
     text = F.coalesce(F.col("text"), F.lit(""))
     found = scratch.keep(
-        documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-        .withColumn("known", _known(text))
-        .withColumn("candidates", _candidates(text, F.col("known")))
-        .select("id", F.monotonically_increasing_id().alias("row"), "known", "candidates")
+        documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).select(
+            "id",
+            F.monotonically_increasing_id().alias("row"),
+            _known(text).alias("known"),
+            _numbers(text).alias("numbers"),
+            _spelled(text).alias("spelled"),
+        )
+    )
+    seeds = scratch.keep(found.select(F.explode("known.seeds").alias("seeds")).select(F.inline("seeds")).distinct())
+    # Only patterns with enough known identifiers can find new ones.
+    supported = scratch.keep(seeds.groupBy("pattern").agg(F.count("*").alias("n")).where(F.col("n") >= SUPPORT).select("pattern"))
+    numbers = found.select("row", F.inline(_number_candidates(F.col("numbers"), F.col("known"))))
+    spelled = found.select("row", F.inline(_spelled_candidates(F.col("spelled"), F.col("known"))))
+    candidates = scratch.keep(numbers.unionByName(spelled).join(supported, "pattern", "left_semi"))
+    edges = seeds.withColumn("known", F.lit(True)).unionByName(
+        candidates.select("pattern", "value").withColumn("known", F.lit(False))
     )
-    candidates = found.select("row", F.inline("candidates"))
-    patterns = confident_patterns(candidates.select("pattern", "value", "known"), scratch)
+    patterns = confident_patterns(edges, scratch)
+    # Of candidates within each other, the longest is reported.
+    wider = Window.partitionBy("row").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
     learned = (
-        candidates.where("not known")
-        .join(patterns, "pattern", "left_semi")
+        candidates.join(patterns, "pattern", "left_semi")
+        .withColumn("reached", F.max("end").over(wider))
+        .where("reached is null or end > reached")
         .groupBy("row")
         .agg(F.collect_list(F.struct(F.lit(LEARNED).alias("kind"), "start", "end")).alias("learned"))
     )
-    spans = F.when(F.col("learned").isNull(), F.col("known")).otherwise(F.concat("known", "learned"))
+    known = F.transform("known", lambda k: F.struct(k["kind"], k["start"], k["end"]))
+    spans = F.when(F.col("learned").isNull(), known).otherwise(F.concat(known, "learned"))
     return found.join(learned, "row", "left").select(F.col("id").alias(id_column), spans.alias("spans"))
