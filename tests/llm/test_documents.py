@@ -15,7 +15,8 @@ from tripwise.llm.language_id import identify_language, learn_profiles
 from tripwise.llm.mixing import mix_sources, source_targets
 from tripwise.llm.near_duplicates import near_duplicates, parity
 from tripwise.llm.packing import pack_documents, plan_sequences
-from tripwise.llm.repeated_passages import repeated_passages
+from tripwise.llm.repeated_passages import _still_apart, _verify, repeated_passages
+from tripwise.llm.scratch import Scratch
 
 SCHEMA = "doc_id long, text string, lang string, source string, component_id string, kept string"
 
@@ -107,6 +108,19 @@ def test_shared_passage_is_found_wherever_it_stands(spark):
         assert 37 + i <= passage["start"] < passage["end"] <= 37 + i + 80
 
 
+def test_similar_paragraphs_meet_behind_an_unlike_first_one(spark):
+    # Made-up contents: 1 is first in the band and unlike the others, of which 2 and 3 are similar.
+    sets = {1: range(100, 108), 2: range(8), 3: range(1, 9), 4: range(200, 208)}
+    rows = [(c, np.array(s, "<u8").tobytes(), sum(1 << (x % 64) for x in s if x % 64 < 63)) for c, s in sets.items()]
+    sets = spark.createDataFrame(rows, "contents long, sets binary, parities long")
+    met = spark.createDataFrame([(7, 1, b) for b in (2, 3, 4)], "band long, a long, b long")
+    none = spark.createDataFrame([], "node long, component long")
+    scratch = Scratch(spark, "test")
+    assert _verify(met.select("a", "b"), sets).count() == 0
+    found = _verify(_still_apart(met, none, sets, scratch), sets).collect()
+    assert [sorted(r) for r in found] == [[2, 3]]
+
+
 def test_targets_stop_at_three_times_the_source(spark):
     sizes = {"a": 10, "b": 500, "c": 490, None: 0}
     rows = spark.createDataFrame([(k or "", k, v) for k, v in sizes.items()], "source_key string, source string, source_size long")

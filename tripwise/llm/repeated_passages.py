@@ -6,8 +6,10 @@ share some fifty words then share whole paragraphs, wherever the passage stands
 
 Equal paragraphs are one. Others meet in bands of one MinHash coordinate each, the setting with the
 highest recall; unrelated texts hardly share five words in a row, so few meet in vain. Colliding
-paragraphs are compared with the first of their band by exact Jaccard similarity, links make
-components, and every occurrence of a component but the first is marked for removal.
+paragraphs are compared with the first of their band by exact Jaccard similarity, and links make
+components. The paragraphs of a band that are still apart from its largest component are then compared
+with every other component there, so no link of a band is lost. Every occurrence of a component but
+the first is marked for removal.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ SIMILAR = 75
 #: Words that neighbouring repeated paragraphs have together at least, to be a passage. A shared
 #: passage of fifty words has about this many in paragraphs that lie wholly inside it.
 PASSAGE_WORDS = 28
+#: Tasks among which the paragraphs of a crowded band are divided.
+_PARTS = 16
 
 
 def paragraph_starts(words: np.ndarray) -> np.ndarray:
@@ -79,15 +83,19 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shingles of the paragraphs that begin at `starts` in each row's text."""
+    """The shingles of the paragraphs that begin at `starts` in each row's text, and whether an odd
+    number of them falls on each of 64 places."""
     for batch in batches:
-        sets = []
+        sets, parities = [], []
         for text, wanted in zip(batch.column("text"), batch.column("starts").to_pylist()):
             words = word_hashes(text.as_py())
             starts = paragraph_starts(words)
             ends = dict(zip(starts.tolist(), [*starts[1:].tolist(), len(words)]))
-            sets.append([np.unique(runs(words[at : ends.get(at, at)])).tobytes() for at in wanted])
-        yield pa.RecordBatch.from_arrays([batch.column("contents"), pa.array(sets, pa.list_(pa.binary()))], ["contents", "sets"])
+            found = [np.unique(runs(words[at : ends.get(at, at)])) for at in wanted]
+            sets.append([f.tobytes() for f in found])
+            parities.append([np.bitwise_xor.reduce(np.uint64(1) << (f % np.uint64(64))).view(np.int64) for f in found])
+        columns = [pa.array(sets, pa.list_(pa.binary())), pa.array(parities, pa.list_(pa.int64()))]
+        yield pa.RecordBatch.from_arrays([batch.column("contents"), *columns], ["contents", "sets", "parities"])
 
 
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,26 +108,79 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs with a Jaccard similarity of SIMILAR percent."""
+    return (
+        pairs.join(sets.select(F.col("contents").alias("a"), F.col("sets").alias("x")), "a")
+        .join(sets.select(F.col("contents").alias("b"), F.col("sets").alias("y")), "b")
+        .mapInArrow(_verified, "a long, b long")
+    )
+
+
+def _still_apart(met: DataFrame, joined: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
+    """Pairs (a, b) of a band that are in different components and may be similar.
+
+    One of the two is always outside the band's largest component, so the many versions of a passage
+    are not compared with each other again."""
+    crowded = met.groupBy("band").agg(F.count("*").alias("others")).where("others > 1").select("band")
+    members = met.join(crowded, "band", "left_semi")
+    members = members.select("band", F.col("b").alias("content")).unionByName(
+        members.groupBy("band").agg(F.min("a").alias("content"))
+    )
+    component = F.coalesce("component", "content").alias("component")
+    rows = scratch.keep(
+        members.join(joined.withColumnRenamed("node", "content"), "content", "left").select("band", "content", component)
+    )
+    largest = (
+        rows.groupBy("band", "component")
+        .agg(F.count("*").alias("members"))
+        .groupBy("band")
+        .agg(F.max_by("component", F.struct("members", "component")).alias("largest"), F.count("*").alias("apart"))
+        .where("apart > 1")
+        .drop("apart")
+    )
+    sketches = sets.select(F.col("contents").alias("content"), (F.length("sets") / 8).cast("int").alias("n"), F.col("parities").alias("parity"))
+    split = scratch.keep(rows.join(largest, "band").join(sketches, "content"))
+    others = split.drop("largest").withColumn("part", F.pmod(F.xxhash64("content"), F.lit(_PARTS)))
+    strays = split.where("component <> largest").select(
+        *(F.col(c).alias(f"{c}_") for c in split.columns), F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1))).alias("part_")
+    )
+    meet = (
+        (F.col("band") == F.col("band_"))
+        & (F.col("part") == F.col("part_"))
+        & (F.col("component") != F.col("component_"))
+        # Two strays meet twice, and once is enough.
+        & ((F.col("component") == F.col("largest_")) | (F.col("content") < F.col("content_")))
+        & (100 * F.least("n", "n_") >= SIMILAR * F.greatest("n", "n_"))
+        # Of n + n_ shingles, similar sets have at most this share on one side only, and sets differ
+        # in at least as many shingles as in parity bits.
+        & ((100 + SIMILAR) * F.bit_count(F.col("parity").bitwiseXOR(F.col("parity_"))) <= (100 - SIMILAR) * (F.col("n") + F.col("n_")))
+    )
+    return others.join(strays, meet).select(F.col("content").alias("a"), F.col("content_").alias("b")).distinct()
+
+
 def _similar_contents(paragraphs: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
-    """Links (a, b) between different contents with a Jaccard similarity of SIMILAR percent."""
+    """The components (node, component) of contents that links of SIMILAR percent make."""
     bands = paragraphs.select("content", F.explode(F.array(*[f"band{k}" for k in range(BANDS)])).alias("band"))
     several = bands.groupBy("band").agg(F.min("content").alias("a"), F.max("content").alias("last")).where("a <> last")
-    pairs = scratch.keep(
-        bands.join(several.select("band", "a"), "band").where("content <> a").select("a", F.col("content").alias("b")).distinct()
+    met = scratch.keep(
+        bands.join(several.select("band", "a"), "band")
+        .where("content <> a")
+        .select("band", "a", F.col("content").alias("b"))
+        .distinct()
     )
+    pairs = met.select("a", "b").distinct()
     # One occurrence of each content is read again for its words.
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
     sample = paragraphs.join(wanted, "content", "left_semi").groupBy("content").agg(F.min(F.struct("id", "start")).alias("at"))
     by_text = sample.groupBy(F.col("at.id").alias("id")).agg(F.collect_list(F.struct("content", "at.start")).alias("found"))
     by_text = by_text.select("id", F.col("found.content").alias("contents"), F.col("found.start").alias("starts"))
     read = texts.join(by_text.hint("merge"), "id").select("text", "contents", "starts")
-    sets = read.mapInArrow(_sets, "contents array<long>, sets array<binary>")
-    sets = scratch.keep(sets.select(F.inline(F.arrays_zip("contents", "sets"))).dropDuplicates(["contents"]))
-    return (
-        pairs.join(sets.select(F.col("contents").alias("a"), F.col("sets").alias("x")), "a")
-        .join(sets.select(F.col("contents").alias("b"), F.col("sets").alias("y")), "b")
-        .mapInArrow(_verified, "a long, b long")
-    )
+    sets = read.mapInArrow(_sets, "contents array<long>, sets array<binary>, parities array<long>")
+    sets = scratch.keep(sets.select(F.inline(F.arrays_zip("contents", "sets", "parities"))).dropDuplicates(["contents"]))
+    joined = components(_verify(pairs, sets), scratch)
+    apart = scratch.keep(_still_apart(met, joined, sets, scratch))
+    return components(_verify(apart, sets).unionByName(joined.toDF("a", "b")), scratch)
 
 
 def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -134,7 +195,7 @@ def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_colu
     kind = texts.schema["id"].dataType.simpleString()
     columns = ", ".join(f"band{k} long" for k in range(BANDS))
     paragraphs = scratch.keep(texts.mapInArrow(_signed, f"id {kind}, start int, words int, content long, {columns}"))
-    clusters = components(_similar_contents(paragraphs, texts, scratch), scratch).withColumnRenamed("node", "content")
+    clusters = _similar_contents(paragraphs, texts, scratch).withColumnRenamed("node", "content")
     placed = paragraphs.select("id", "start", "words", "content").join(clusters, "content", "left")
     placed = placed.select("id", "start", "words", F.coalesce("component", "content").alias("cluster"))
     repeated = placed.groupBy("cluster").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first <> last")
