@@ -1,6 +1,8 @@
 import pytest
 
 from tripwise.operators.profiling import boxplot_outliers, boxplot_stats, profile_describe
+from tripwise.plans import profiles
+from tripwise.storage import shared_root
 
 
 def test_describe_ignores_null_and_nan(spark):
@@ -22,3 +24,11 @@ def test_box_plot_numbers(spark):
     r = boxplot_stats(df).first()
     assert (r.q1, r.median, r.q3, r.lower_whisker, r.upper_whisker) == (2.0, 3.0, 4.0, 1, 4)
     assert [tuple(x) for x in boxplot_outliers(df).collect()] == [(100, 1)]
+
+
+def test_month_profile_writes_its_other_tables(spark, small_dir):
+    profiles.eda_month_profile(spark, small_dir)
+    run = f"{shared_root(spark)}/tripwise/eda_month_profile/*"
+    missing = spark.read.parquet(f"{run}/rows_with_missing").first()
+    assert 0 < missing["rows_with_missing"] <= missing["rows"]
+    assert spark.read.parquet(f"{run}/box_plot").first() == profiles.boxplot_stats(spark, small_dir).first()

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripwise.operators import profiling
 from tripwise.plans import inputs
 from tripwise.sources.trips import CURRENT_TABLE, LEGACY_TABLE, TRIP_TABLES, read_table
+from tripwise.storage import new_run_dir
 
 PROFILED_MONTH = "2019-02"
 
@@ -89,5 +90,10 @@ def month_profile(spark: SparkSession, data_dir: str, month: str = PROFILED_MONT
 
 
 def eda_month_profile(spark: SparkSession, data_dir: str, month: str = PROFILED_MONTH) -> DataFrame:
-    """Column profile of one landed month (all copies and repeats)."""
-    return month_profile(spark, data_dir, month).columns
+    """Column profile of one landed month (all copies and repeats); its number of rows with a missing
+    value and its whole-mile box plot numbers go to tables in a run folder."""
+    run = new_run_dir(spark, "eda_month_profile")
+    profile = month_profile(spark, data_dir, month)
+    profile.rows_with_missing.coalesce(1).write.parquet(f"{run}/rows_with_missing")
+    profile.box_plot.coalesce(1).write.parquet(f"{run}/box_plot")
+    return profile.columns
