@@ -10,6 +10,9 @@
     secrets.py            credentials, told apart from widely copied examples
     exact_duplicates.py   identical texts
     language_id.py        the language of each text
+    periodic_runs.py      word sequences that repeat back to back within a text
+    nearest_vectors.py    the nearest embeddings of many queries
+    hard_negatives.py     rows of other labels that score nearly as high as an anchor's own
     jobs.py               each of these over a folder of tables
 
 Operators take and return DataFrames keyed by a document's id, so extra columns of the input never

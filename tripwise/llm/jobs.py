@@ -12,6 +12,7 @@ from tripwise.llm.exact_duplicates import exact_duplicates
 from tripwise.llm.language_id import identify_language, learn_profiles
 from tripwise.llm.mixing import mix_sources
 from tripwise.llm.near_duplicates import near_duplicates
+from tripwise.llm.nearest_vectors import nearest_vectors
 from tripwise.llm.packing import pack, tokenized_pieces
 from tripwise.llm.personal_data import KINDS as PERSONAL_KINDS
 from tripwise.llm.personal_data import LEARNED as LEARNED_PERSONAL
@@ -76,6 +77,11 @@ def duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return vector_duplicates(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest others of every embedding whose id is divisible by 20."""
+    return nearest_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"), F.col("vec_id") % 20 == 0, most=20)
+
+
 def _reported(found: DataFrame, base: tuple[str, ...], learned: str) -> DataFrame:
     """Counts and a checksum of the spans that follow a fixed pattern, and the list of all spans."""
     fixed = F.filter("spans", lambda s: s["kind"] != learned)
