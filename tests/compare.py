@@ -37,4 +37,7 @@ def assert_same_rows(spark_df, data_dir: str, sql: str, digits: int = 6):
     got = sorted((tuple(_norm(x, digits) for x in r) for r in spark_df.collect()), key=_key)
     want = sorted((tuple(_norm(x, digits) for x in r) for r in expected), key=_key)
     assert len(got) == len(want)
-    assert got == want
+    # Sums of other orders may fall on either side of a half before they are rounded.
+    step = 1.5 * 10.0**-digits
+    for g, w in zip(got, want):
+        assert all(x == y or (isinstance(x, float) and isinstance(y, float) and abs(x - y) <= step) for x, y in zip(g, w)), (g, w)

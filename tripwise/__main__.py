@@ -13,13 +13,13 @@ import inspect
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripwise.plans import landing, model, profiles, reports, streams
+from tripwise.plans import landing, model, profiles, reports, stores, streams
 
 
 def jobs() -> dict:
     """Every job of the plans modules: public functions taking (spark, data_dir)."""
     found = {}
-    for module in (landing, profiles, reports, model, streams):
+    for module in (landing, profiles, reports, model, stores, streams):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue

@@ -7,6 +7,7 @@ from tripwise.functions.columns import (
     day_of_month,
     day_of_week,
     day_type,
+    epoch_micros,
     epoch_seconds,
     fee_flag,
     good_tip_label,
@@ -31,6 +32,7 @@ __all__ = [
     "day_of_month",
     "day_of_week",
     "day_type",
+    "epoch_micros",
     "epoch_seconds",
     "fee_flag",
     "good_tip_label",

@@ -16,13 +16,12 @@ COMPANY_BY_LICENSE = {
 }
 UNKNOWN = "N/A"
 
+_MICROS_PER_SECOND = 1_000_000
 
 
 def _epoch_ntz() -> Column:
     return F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType())
 
-_MICROS_PER_SECOND = 1_000_000
-
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -103,12 +102,17 @@ def day_type(ts: str | Column) -> Column:
     return F.when(day_of_week(ts).between(2, 6), F.lit("Weekday")).otherwise(F.lit("Weekend"))
 
 
+def epoch_micros(ts: str | Column) -> Column:
+    """Microseconds of a wall-clock timestamp since 1970-01-01 00:00."""
+    return F.timestamp_diff("MICROSECOND", _epoch_ntz(), _col(ts).cast(T.TimestampNTZType()))
+
+
 def epoch_seconds(ts: str | Column) -> Column:
     """Whole seconds of a wall-clock timestamp since 1970-01-01 00:00, cut toward the past.
 
     Computed from the micro count with integer arithmetic, so it needs no session time zone and
     loses no precision."""
-    micros = F.timestamp_diff("MICROSECOND", _epoch_ntz(), _col(ts).cast(T.TimestampNTZType()))
+    micros = epoch_micros(ts)
     whole = micros - F.pmod(micros, F.lit(_MICROS_PER_SECOND))
     # whole is a multiple of a million, so the division is exact.
     return (whole / F.lit(_MICROS_PER_SECOND)).cast(T.LongType())

@@ -20,9 +20,9 @@ from tripwise.operators.zones import place_trips
 from tripwise.schema import LABELLED_COLUMNS, TRUSTED_COLUMNS
 
 
-def derive_features(placed: DataFrame) -> DataFrame:
+def derive_features(placed: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
     """Fee flags, company, calendar fields of the request (as wall clock) and passenger wait,
-    then only the trusted columns. Narrow: no shuffle."""
+    then only the trusted columns and those named in more. Narrow: no shuffle."""
     req = "request_datetime"
     return placed.withColumns(
         {
@@ -37,15 +37,16 @@ def derive_features(placed: DataFrame) -> DataFrame:
             "request_hour": request_hour(req),
             "wait_minutes": wait_minutes("request_datetime", "on_scene_datetime"),
         }
-    ).select(*TRUSTED_COLUMNS)
+    ).select(*TRUSTED_COLUMNS, *more)
 
 
-def trip_features(cleaned: DataFrame, zone_map: DataFrame) -> DataFrame:
+def trip_features(cleaned: DataFrame, zone_map: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
     """Place pickups and drop-offs, drop trips that cannot be placed, derive the features.
 
     Both lookups are broadcast joins against the resolved zone map, so trips are never shuffled
-    and a hot location (one pickup zone may hold a large share of all trips) costs nothing extra."""
-    return derive_features(place_trips(cleaned, zone_map, keep_unplaced=False))
+    and a hot location (one pickup zone may hold a large share of all trips) costs nothing extra.
+    The columns of cleaned that more names are kept beside the features."""
+    return derive_features(place_trips(cleaned, zone_map, keep_unplaced=False), more)
 
 
 def label_trips(trusted: DataFrame, rate: float = 0.20) -> DataFrame:

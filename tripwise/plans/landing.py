@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripwise.operators import copies
 from tripwise.operators.cleaning import clean_trips as _clean_trips
+from tripwise.operators.cleaning import keep_rule
 from tripwise.operators.features import trip_features as _trip_features
+from tripwise.operators.recent import with_free_driver_minutes, with_recent_requests
 from tripwise.plans import etl, inputs
 from tripwise.schema import LABELLED_COLUMNS, LANDING_COLUMNS, TRUSTED_COLUMNS
 from tripwise.sources.datasets import read_dataset, write_new_dataset
@@ -41,6 +43,25 @@ def labelled_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.labelled_training_year(spark, data_dir).select(*LABELLED_COLUMNS)
 
 
+def trip_demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trusted trips with the requests made at their pickup location in the hour before.
+
+    Takes the latest copy of every file and each distinct row once. Requests that cleaning drops
+    count as demand too."""
+    counted = with_recent_requests(copies.keep_latest_copies(inputs.landing(spark, data_dir)))
+    return _trip_features(_clean_trips(counted), inputs.zone_map(spark, data_dir), ("recent_requests",))
+
+
+def nearest_free_driver_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trusted trips with the minutes since a driver last became free at their pickup location.
+
+    Takes the latest copy of every file and each distinct row once. Drop-offs of trips that cleaning
+    drops count too."""
+    latest = copies.keep_latest_copies(inputs.landing(spark, data_dir))
+    timed = with_free_driver_minutes(latest.where(keep_rule()), latest)
+    return _trip_features(_clean_trips(timed), inputs.zone_map(spark, data_dir), ("free_driver_minutes",))
+
+
 def dedup_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landing rows with exact repeats removed (all columns compared, NULL and NaN equal)."""
     return copies.dedup_trips(inputs.landing(spark, data_dir))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripwise.operators import evaluation, reports
+from tripwise.functions import source_month
+from tripwise.operators import evaluation, kpis, reports
 from tripwise.operators.zones import zone_list_conflicts as _zone_list_conflicts
 from tripwise.plans import inputs
 from tripwise.sources.trips import read_zones
@@ -41,6 +42,11 @@ def monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.monthly_kpis(inputs.labelled(spark, data_dir))
 
 
+def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly key figures by file month, company and pickup borough, with every subtotal."""
+    return kpis.kpi_cube(inputs.labelled(spark, data_dir), source_month())
+
+
 def tip_rate_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, good tips and good-tip share per pickup borough, request year and month."""
     return reports.tip_rate_by_borough(inputs.labelled(spark, data_dir))

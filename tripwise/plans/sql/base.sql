@@ -54,7 +54,7 @@ WITH landing AS (
          CAST(hour(c.request_datetime) AS INTEGER) AS request_hour,
          CAST(floor(epoch_us(c.on_scene_datetime) / 1e6) - floor(epoch_us(c.request_datetime) / 1e6) AS DOUBLE)
            / 60e0 AS wait_minutes,
-         c.source_month
+         c.source_month, c AS trip
   FROM cleaned AS c
   JOIN zmap AS pu ON c.PULocationID = pu.location_id
   JOIN zmap AS dz ON c.DOLocationID = dz.location_id

@@ -1 +1 @@
-SELECT * EXCLUDE (source_month) FROM labelled
+SELECT * EXCLUDE (source_month, trip) FROM labelled

@@ -1 +1 @@
-SELECT * EXCLUDE (source_month) FROM trusted
+SELECT * EXCLUDE (source_month, trip) FROM trusted
