@@ -1,13 +1,16 @@
 """Laws of the jobs that use the stored tip model, on the smallest tables."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
-from tripwise.model import training
-from tripwise.model.encoding import numeric_features_complete
+from tripwise.model import encoding, training
+from tripwise.model.encoding import ENCODED_COLUMNS, numeric_features_complete
+from tripwise.operators import evaluation
 from tripwise.operators.features import label_trips
 from tripwise.plans import inputs, model, streams
-from tripwise.schema import LABELLED_COLUMNS
+from tripwise.schema import LABELLED_COLUMNS, NUMERIC_FEATURES
 
 
 @pytest.fixture(scope="module")
@@ -79,3 +82,59 @@ def test_batch_scoring_of_one_month(spark, tables):
     assert scored.columns == LABELLED_COLUMNS + ["probability", "prediction"]
     assert scored.where((F.col("probability") > 0.5) != (F.col("prediction") == 1.0)).count() == 0
     assert scored.where(m != "2023-01").count() == 0
+
+
+def test_retrained_model_is_compared_on_the_month_after(spark, tables):
+    rows = {r["model"]: r for r in model.retrain_tip_model(spark, tables, "2022-03").collect()}
+    m = F.regexp_extract("source_file", r"(\d{4}-\d{2})", 1)
+    usable = label_trips(inputs.trusted(spark, tables)).where(numeric_features_complete() & (m == "2022-03"))
+    assert rows.keys() == {"2020", "retrained"}
+    assert {(r["rows"], r["positives"]) for r in rows.values()} == {(usable.count(), usable.where("label = 1").count())}
+    assert [r["chosen"] for r in rows.values()].count(True) == 1
+    if rows["retrained"]["auc"] is not None:
+        assert rows["retrained"]["chosen"] == (rows["retrained"]["auc"] > rows["2020"]["auc"])
+    # Both models stay in the store, each with the rows of its own months.
+    new, old = model.retrained_model(spark, tables, "2022-03"), model.tip_model(spark, tables)
+    assert new.uri != old.uri
+    year = label_trips(inputs.trusted(spark, tables)).where((m >= "2021-03") & (m <= "2022-02") & numeric_features_complete())
+    assert new.summary.first()["training_rows"] == year.count()
+
+
+def test_month_ranges_cross_a_year():
+    assert inputs.month_range("2021-02", count=3) == inputs.month_range("2021-02", first="2020-12") == ["2020-12", "2021-01", "2021-02"]
+
+
+def test_coefficients_by_value_give_the_probabilities(spark, tables):
+    terms = {(r["column_name"], r["value"]): r["coefficient"] for r in model.tip_model_coefficients(spark, tables).collect()}
+    scored = model.score_holdout(spark, tables).collect()
+    assert scored
+    for r in scored:
+        s = terms["intercept", None] + sum(r[c] * terms[c, None] for c in NUMERIC_FEATURES)
+        s += sum(terms.get((c, str(r[c])), 0.0) for c in ENCODED_COLUMNS if r[c] is not None)
+        assert 1 / (1 + math.exp(-s)) == pytest.approx(r["probability"], abs=1e-6)
+
+
+def test_threshold_with_the_best_f1(spark, tables):
+    rows = {r["choice"]: r for r in model.tip_threshold_choice(spark, tables).collect()}
+    report = model.train_and_evaluate(spark, tables).first()
+    assert rows["default"]["threshold"] == 0.5
+    for column in ("tn", "fp", "fn", "tp", "accuracy", "precision", "recall", "f1"):
+        assert rows["default"][column] == report[column]
+    assert sum(rows["tuned"][c] for c in ("tn", "fp", "fn", "tp")) == report["holdout_rows"]
+
+    scored = [(1.0, 0.9), (0.0, 0.8), (1.0, 0.6), (1.0, 0.6), (0.0, 0.3), (0.0, 0.3), (0.0, 0.3), (1.0, 0.1)]
+    table = spark.createDataFrame(scored, "label double, score double")
+    assert evaluation.best_f1_threshold(table) == 0.3
+    assert evaluation.best_f1_threshold(table.where("label = 1")) == 0.0
+    assert evaluation.best_f1_threshold(table.where("label = 0")) == 0.5
+
+
+def test_category_without_values_gets_no_slot(spark, tables):
+    labelled = inputs.labelled_training_year(spark, tables)
+    size = len(encoding.assemble_features(labelled).first()["features"])
+    values = labelled.select("shared_match_flag").dropna().distinct().count()
+    blank = labelled.withColumn("shared_match_flag", F.lit(None).cast("string"))
+    assert len(encoding.assemble_features(blank).first()["features"]) == size - values
+    folded = training.prepare_training_rows(blank).where("usable")
+    table, fitted = training.cross_validate(folded, reg_params=[0.0, 0.5], folds=3)
+    assert len(table) == 4 and fitted.transform(folded).count() == folded.count()

@@ -10,8 +10,8 @@ The vector is a run of one-hot blocks followed by four numbers:
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import OneHotEncoder, OneHotEncoderModel, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,18 +29,18 @@ def _vec(c: str) -> str:
     return f"{c}_vector"
 
 
-def feature_stages() -> list:
-    """Indexer, the two encoders and the assembler, in order."""
+def feature_stages(categories: list[str] = CATEGORY_COLUMNS) -> list:
+    """Indexer, the two encoders and the assembler, in order, for the given string categories."""
     indexer = StringIndexer(
-        inputCols=CATEGORY_COLUMNS,
-        outputCols=[_idx(c) for c in CATEGORY_COLUMNS],
+        inputCols=categories,
+        outputCols=[_idx(c) for c in categories],
         stringOrderType="frequencyDesc",
         handleInvalid="keep",
     )
     # The indexer's "keep" bucket is the last of k + 1 values; dropLast removes its slot.
     category_encoder = OneHotEncoder(
-        inputCols=[_idx(c) for c in CATEGORY_COLUMNS],
-        outputCols=[_vec(c) for c in CATEGORY_COLUMNS],
+        inputCols=[_idx(c) for c in categories],
+        outputCols=[_vec(c) for c in categories],
         dropLast=True,
         handleInvalid="error",
     )
@@ -52,11 +52,19 @@ def feature_stages() -> list:
         handleInvalid="keep",
     )
     assembler = VectorAssembler(
-        inputCols=[_vec(c) for c in ENCODED_COLUMNS] + NUMERIC_FEATURES,
+        inputCols=[_vec(c) for c in [*categories, *CALENDAR_COLUMNS]] + NUMERIC_FEATURES,
         outputCol="features",
         handleInvalid="error",
     )
-    return [indexer, category_encoder, calendar_encoder, assembler]
+    return [indexer, category_encoder, calendar_encoder, assembler] if categories else [calendar_encoder, assembler]
+
+
+def fit_encoders(rows: DataFrame) -> PipelineModel:
+    """Indexer, encoders and assembler fitted on the rows.
+
+    A category column without any value gets no slot, like any other column of k = 0 values."""
+    filled = rows.agg(*(F.count(c).alias(c) for c in CATEGORY_COLUMNS)).first()
+    return Pipeline(stages=feature_stages([c for c in CATEGORY_COLUMNS if filled[c]])).fit(rows)
 
 
 def numeric_features_complete() -> Column:
@@ -102,6 +110,17 @@ def assemble_features(labelled: DataFrame) -> DataFrame:
 
     Indexer and encoders are fitted on all labelled rows, so the layout is the one
     one_hot_layout reports; rows lacking a numeric feature are then left out and assembled."""
-    *encoders, assembler = feature_stages()
-    encoded = Pipeline(stages=encoders).fit(labelled).transform(labelled.where(numeric_features_complete()))
-    return assembler.transform(encoded).select(vector_to_array("features").alias("features"), "label")
+    encoded = fit_encoders(labelled).transform(labelled.where(numeric_features_complete()))
+    return encoded.select(vector_to_array("features").alias("features"), "label")
+
+
+def slot_terms(encoders: PipelineModel) -> list[tuple[str, str | None]]:
+    """The column and value that each slot of the feature vector stands for, in order; numeric
+    features have no value."""
+    terms = []
+    for stage in encoders.stages:
+        if isinstance(stage, StringIndexerModel):
+            terms += [(c[: -len(_idx(""))], v) for c, values in zip(stage.getOutputCols(), stage.labelsArray) for v in values]
+        elif isinstance(stage, OneHotEncoderModel) and stage.getInputCols() == CALENDAR_COLUMNS:
+            terms += [(c, str(v)) for c, size in zip(CALENDAR_COLUMNS, stage.categorySizes) for v in range(size)]
+    return terms + [(c, None) for c in NUMERIC_FEATURES]

@@ -93,7 +93,8 @@ def score_counts(scored: DataFrame, label: str = "label", score: str = "score",
 
 
 def _ranked_scores(scored: DataFrame, label: str, score: str, group_cols=()) -> DataFrame:
-    counts = score_counts(scored, label, score, group_cols)
+    # Ranking reads the counts several times; the scored rows are read once.
+    counts = checkpointed(score_counts(scored, label, score, group_cols))
     return running_totals(counts, "score", ["pos", "neg", "one"], group_cols, descending=True)
 
 
@@ -132,3 +133,16 @@ def area_under_roc(scored: DataFrame, label: str = "label", score: str = "score"
         *group_cols,
         F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_auc")).alias("auc"),
     )
+
+
+def best_f1_threshold(scored: DataFrame, label: str = "label", score: str = "score") -> float:
+    """The threshold in [0, 1] above which predicting the positive class gives the highest F1, over all
+    thresholds; the highest of equally good ones. Scores are probabilities. 0.5 without positives."""
+    ranked = checkpointed(_ranked_scores(scored, label, score))
+    positives = ranked.agg(F.sum("pos")).first()[0]
+    if not positives:
+        return 0.5
+    f1 = 2.0 * F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg") + positives)
+    lowest = ranked.select(f1.alias("f1"), "score").orderBy(F.desc("f1"), F.desc("score")).first()["score"]
+    # Rows at this score must lie above the threshold, those at the next lower score must not.
+    return ranked.where(F.col("score") < lowest).agg(F.max("score")).first()[0] or 0.0

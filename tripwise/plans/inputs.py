@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,6 +50,19 @@ def in_month(df: DataFrame, month: str) -> DataFrame:
     return df.where(F.col("source_file").contains(month) & (source_month("source_file") == F.lit(month)))
 
 
+def month_range(last: str, count: int | None = None, first: str | None = None) -> list[str]:
+    """The YYYY-MM months up to and including last: from first on, or `count` of them."""
+    end = int(last[:4]) * 12 + int(last[5:])
+    start = int(first[:4]) * 12 + int(first[5:]) - 1 if first else end - count
+    return [f"{m // 12:04d}-{m % 12 + 1:02d}" for m in range(start, end)]
+
+
+def in_months(df: DataFrame, months: list[str]) -> DataFrame:
+    """Rows whose landed file names one of the given months (substring tests pushed to the reader)."""
+    named = reduce(lambda a, b: a | b, [F.col("source_file").contains(m) for m in months])
+    return df.where(named & source_month("source_file").isin(months))
+
+
 def labelled_training_year(spark: SparkSession, data_dir: str, year: str = TRAINING_YEAR) -> DataFrame:
     """The model's training population: labelled trips of the twelve files of one year."""
     return label_trips(trip_features(in_year(cleaned(spark, data_dir), year), zone_map(spark, data_dir)))

@@ -27,16 +27,63 @@ SCORED_COLUMNS = LABELLED_COLUMNS + ["probability", "prediction"]
 SCORED_MONTH = "2023-01"
 DRIFT_MONTHS = ("2021-01", "2023-01")
 MODEL_SETUP = f"tripwise-{__version__}-train{inputs.TRAINING_YEAR}"
+#: Months of trips that a retrained model learns from.
+RETRAINING_MONTHS = 12
 
 
 def tip_model(spark: SparkSession, data_dir: str) -> training.TrainedModel:
     """The tuned model of the 2020 trips, trained once per distinct input and then reused.
 
     The store key digests the source tables' files and the training setup."""
-    labelled = inputs.labelled_training_year(spark, data_dir)
+    return _stored_model(spark, data_dir, inputs.labelled_training_year(spark, data_dir), MODEL_SETUP, 0.7)
+
+
+def _stored_model(spark: SparkSession, data_dir: str, labelled: DataFrame, setup: str, train_fraction: float) -> training.TrainedModel:
     sources = [table_path(data_dir, t) for t in (*TRIP_TABLES, ZONES_TABLE)]
-    key = files_signature(spark, sources, salt=f"{MODEL_SETUP}-{training.setup()}")
-    return training.load_or_train(spark, labelled, f"{shared_root(spark)}/tripwise/models", inputs_key=key)
+    key = files_signature(spark, sources, salt=f"{setup}-{training.setup()}")
+    store = f"{shared_root(spark)}/tripwise/models"
+    return training.load_or_train(spark, labelled, store, inputs_key=key, train_fraction=train_fraction)
+
+
+def retrained_model(spark: SparkSession, data_dir: str, month: str) -> training.TrainedModel:
+    """A model tuned and fitted on all labelled trips of the twelve months before the given one.
+
+    It is stored beside the 2020 model and the models of other months, none of which it replaces."""
+    months = inputs.month_range(month, count=RETRAINING_MONTHS + 1)[:-1]
+    cleaned = inputs.in_months(inputs.cleaned(spark, data_dir), months)
+    labelled = label_trips(trip_features(cleaned, inputs.zone_map(spark, data_dir)))
+    return _stored_model(spark, data_dir, labelled, f"tripwise-{__version__}-train{months[0]}-{months[-1]}", 1.0)
+
+
+def retrain_tip_model(spark: SparkSession, data_dir: str, month: str = SCORED_MONTH) -> DataFrame:
+    """Whether a model of the latest twelve months beats the 2020 model on the month after them."""
+    cleaned = inputs.in_month(inputs.cleaned(spark, data_dir), month)
+    trusted = trip_features(cleaned, inputs.zone_map(spark, data_dir))
+    usable = label_trips(trusted).where(encoding.numeric_features_complete())
+    models = {"2020": tip_model(spark, data_dir), "retrained": retrained_model(spark, data_dir, month)}
+    old, new = (
+        training.probability_of_good_tip(m.model, usable, ["label"]).withColumn("model", F.lit(name)) for name, m in models.items()
+    )
+    scored = checkpointed(old.unionByName(new))
+    counts = scored.groupBy("model").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("label") == 1.0).alias("positives"),
+        F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"),
+    )
+    auc = evaluation.area_under_roc(scored, score="probability", group_cols=["model"])
+    quality = counts.join(auc, "model", "left")
+    # One row a model, also for a month without trips.
+    both = {r["model"]: r for r in quality.collect()}
+    area = {name: both[name]["auc"] if name in both else None for name in models}
+    better = area["retrained"] is not None and area["2020"] is not None and area["retrained"] > area["2020"]
+    chosen = "retrained" if better else "2020"
+    rows = [
+        (name, both[name]["rows"], both[name]["positives"], area[name], both[name]["accuracy"], name == chosen)
+        if name in both
+        else (name, 0, 0, None, None, name == chosen)
+        for name in models
+    ]
+    return spark.createDataFrame(rows, "model string, rows long, positives long, auc double, accuracy double, chosen boolean")
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +134,32 @@ def tip_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "term string, slot int, coefficient double")
 
 
+def tip_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every value of the encoded columns, and a unit of each numeric feature, adds to the
+    log-odds of a good tip, with the intercept."""
+    fitted = tip_model(spark, data_dir).model
+    weights = fitted.stages[-1].coefficients.toArray().tolist()
+    rows = [("intercept", None, float(fitted.stages[-1].intercept))]
+    rows += [(column, value, w) for (column, value), w in zip(encoding.slot_terms(fitted), weights, strict=True)]
+    return spark.createDataFrame(rows, "column_name string, value string, coefficient double")
+
+
+def tip_threshold_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out quality at the default threshold and at the one with the best F1 on the training rows."""
+    tm = tip_model(spark, data_dir)
+    prepared = training.prepare_training_rows(inputs.labelled_training_year(spark, data_dir))
+    fitted_on = training.probability_of_good_tip(tm.model, prepared.where("is_train AND usable"), ["label"])
+    choices = {"default": training.THRESHOLD, "tuned": evaluation.best_f1_threshold(fitted_on, score="probability")}
+    holdout = score_holdout(spark, data_dir).select("label", "probability")
+    above = F.explode(F.array(*(F.struct(F.lit(c).alias("choice"), F.lit(float(t)).alias("threshold")) for c, t in choices.items())))
+    judged = holdout.select("label", "probability", above.alias("c")).select("label", "probability", "c.*")
+    hit, good = F.col("probability") > F.col("threshold"), F.col("label") == 1.0
+    cells = judged.groupBy("choice", "threshold").agg(
+        F.count_if(~good & ~hit).alias("tn"), F.count_if(~good & hit).alias("fp"), F.count_if(good & ~hit).alias("fn"), F.count_if(good & hit).alias("tp")
+    )
+    return evaluation.metrics_from_cells(cells).drop("majority_share")
+
+
 def _slot_names(spark: SparkSession, data_dir: str, tm: training.TrainedModel) -> list[str]:
     """Feature names from the assembler's output metadata (model-sized); no data is read."""
     empty = inputs.labelled_training_year(spark, data_dir).limit(0)
@@ -161,10 +234,10 @@ def batch_score_month(spark: SparkSession, data_dir: str, month: str = SCORED_MO
 def model_drift_by_month(spark: SparkSession, data_dir: str, months: tuple[str, str] = DRIFT_MONTHS) -> DataFrame:
     """Rows, positives, exact AUC and accuracy of the 2020 model per later file month."""
     first, last = months
-    trusted = inputs.trusted(spark, data_dir)
-    m = source_month("source_file")
+    cleaned = inputs.in_months(inputs.cleaned(spark, data_dir), inputs.month_range(last, first=first))
+    trusted = trip_features(cleaned, inputs.zone_map(spark, data_dir))
     scored = (
-        _score_trusted(spark, data_dir, trusted.where((m >= first) & (m <= last)))
+        _score_trusted(spark, data_dir, trusted)
         .select(source_month("source_file").alias(MONTH_PARTITION), "label", "probability", "prediction")
     )
     scored = checkpointed(scored)

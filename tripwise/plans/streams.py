@@ -1,22 +1,24 @@
 """Streaming jobs run over a folder of landed trip files until every file present is processed.
 
-Each run keeps its output and checkpoint in a fresh folder under the shared checkpoint
-directory; results are read back from the committed output."""
+A job keeps its output and its progress in run_dir, or else in a new folder under the shared
+checkpoint directory. Called again with the run_dir of an earlier run, stopped or finished, it takes
+only the files that are left. Results are read back from the committed output."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripwise.operators.cleaning import clean_trips
+from tripwise.operators.features import trip_features
 from tripwise.plans import inputs
 from tripwise.plans.model import tip_model
 from tripwise.schema import LABELLED_COLUMNS, LANDING_COLUMNS, TRUSTED_COLUMNS
 from tripwise.sources.datasets import read_dataset
 from tripwise.storage import new_run_dir
-from tripwise.streaming import jobs
 from tripwise.sources.trips import TRIP_FILE_PATTERN
+from tripwise.streaming import jobs, months
 from tripwise.streaming.sources import landed_file_stream as _stream
 
-
 #: New files that a micro-batch takes at most, unless the caller says otherwise.
 FILES_PER_BATCH = 1000
 
@@ -32,52 +34,71 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def stream_clean_trips(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def stream_clean_trips(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH, run_dir: str | None = None) -> DataFrame:
     """Clean landed files as a stream, appending to a month-partitioned cleaned dataset."""
-    run = new_run_dir(spark, "stream_clean_trips")
+    run = run_dir or new_run_dir(spark, "stream_clean_trips")
     stream = jobs.clean_stream(_trip_stream(spark, data_dir, files_per_batch))
     _run(jobs.append_by_month(stream, f"{run}/cleaned", f"{run}/checkpoint"))
     return read_dataset(spark, f"{run}/cleaned", LANDING_COLUMNS, schema=stream.schema)
 
 
-def stream_trusted_features(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def stream_trusted_features(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH, run_dir: str | None = None) -> DataFrame:
     """Turn landed files into trusted feature rows as a stream."""
-    run = new_run_dir(spark, "stream_trusted_features")
+    run = run_dir or new_run_dir(spark, "stream_trusted_features")
     stream = jobs.trusted_stream(_trip_stream(spark, data_dir, files_per_batch), inputs.zone_map(spark, data_dir))
     _run(jobs.append_by_month(stream, f"{run}/trusted", f"{run}/checkpoint"))
     return read_dataset(spark, f"{run}/trusted", TRUSTED_COLUMNS, schema=stream.schema)
 
 
-def stream_rides_by_month(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def stream_rides_by_month(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH, run_dir: str | None = None) -> DataFrame:
     """Running trusted trips per request year and month as files stream in."""
-    run = new_run_dir(spark, "stream_rides_by_month")
+    run = run_dir or new_run_dir(spark, "stream_rides_by_month")
     stream = jobs.rides_by_year_month_stream(_trip_stream(spark, data_dir, files_per_batch), inputs.zone_map(spark, data_dir))
     _run(jobs.publish_changelog(stream, f"{run}/counts", f"{run}/checkpoint"))
     return jobs.current_values(spark, f"{run}/counts", ["year", "month"], ["trips"])
 
 
-def stream_hourly_requests(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def stream_hourly_requests(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH, run_dir: str | None = None) -> DataFrame:
     """Requests per wall-clock hour as files stream in; late rows correct published counts."""
-    run = new_run_dir(spark, "stream_hourly_requests")
+    run = run_dir or new_run_dir(spark, "stream_hourly_requests")
     stream = jobs.hourly_requests_stream(_trip_stream(spark, data_dir, files_per_batch))
     _run(jobs.publish_changelog(stream, f"{run}/counts", f"{run}/checkpoint"))
     return jobs.current_values(spark, f"{run}/counts", ["window_start"], ["requests"])
 
 
-def stream_watermarked_requests(spark: SparkSession, data_dir: str, delay: str = "2 hours", files_per_batch: int = 1) -> DataFrame:
+def stream_watermarked_requests(spark: SparkSession, data_dir: str, delay: str = "2 hours", files_per_batch: int = 1, run_dir: str | None = None) -> DataFrame:
     """Requests per hour with a watermark; rows for windows already closed are dropped.
 
     The watermark moves between micro-batches, so it needs several: by default each file is one."""
-    run = new_run_dir(spark, "stream_watermarked_requests")
+    run = run_dir or new_run_dir(spark, "stream_watermarked_requests")
     stream = jobs.watermarked_requests_stream(_trip_stream(spark, data_dir, files_per_batch), delay)
     _run(jobs.publish_changelog(stream, f"{run}/counts", f"{run}/checkpoint", output_mode="append"))
     return jobs.current_values(spark, f"{run}/counts", ["window_start"], ["requests"])
 
 
-def stream_score_trips(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def stream_score_trips(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH, run_dir: str | None = None) -> DataFrame:
     """Score trusted trips with the stored tip model as files stream in."""
-    run = new_run_dir(spark, "stream_score_trips")
+    run = run_dir or new_run_dir(spark, "stream_score_trips")
     model = tip_model(spark, data_dir).model
     stream = jobs.scored_stream(_trip_stream(spark, data_dir, files_per_batch), inputs.zone_map(spark, data_dir), model)
     _run(jobs.append_by_month(stream, f"{run}/scored", f"{run}/checkpoint"))
     return read_dataset(spark, f"{run}/scored", LABELLED_COLUMNS + ["probability", "prediction"], schema=stream.schema)
+
+
+def stream_dedup_trips(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH, run_dir: str | None = None) -> DataFrame:
+    """Keep a trusted dataset of the latest copy of every file, each distinct trip once, as files land."""
+    run = run_dir or new_run_dir(spark, "stream_dedup_trips")
+    zones = inputs.zone_map(spark, data_dir)
+    _run(months.keep_trusted_current(_trip_stream(spark, data_dir, files_per_batch), zones, run))
+    schema = trip_features(clean_trips(inputs.landing(spark, data_dir)), zones).schema
+    return read_dataset(spark, f"{run}/trusted", TRUSTED_COLUMNS, schema=schema)
+
+
+def demand_bursts(
+    spark: SparkSession, data_dir: str, gap_minutes: int = 10, files_per_batch: int = FILES_PER_BATCH, run_dir: str | None = None
+) -> DataFrame:
+    """Runs of requests at a location that follow each other by less than the gap, kept current as
+    files stream in."""
+    run = run_dir or new_run_dir(spark, "demand_bursts")
+    _run(months.keep_bursts_current(_trip_stream(spark, data_dir, files_per_batch), gap_minutes, run))
+    return months.current_bursts(spark, gap_minutes, run)
