@@ -31,7 +31,7 @@ NEIGHBOURHOOD = 5
 BANDS = 3
 #: Percentage of shared shingles at which two paragraphs are the same.
 SIMILAR = 75
-#: Words that neighbouring repeated paragraphs have together at least, to be a passage. A shared
+#: Words that neighbouring repeated paragraphs have together at least, to count. A shared
 #: passage of fifty words has about this many in paragraphs that lie wholly inside it.
 PASSAGE_WORDS = 28
 #: Tasks among which the paragraphs of a crowded band are divided.
@@ -185,8 +185,8 @@ def _similar_contents(paragraphs: DataFrame, texts: DataFrame, scratch: Scratch)
 
 def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Returns per document with repeated passages: its id under id_column; passages, an array of
-    start and end (word positions, end exclusive), words, and first (whether all of it occurs here
-    first, in order of ids, and so stays).
+    start and end (word positions, end exclusive), words, and first (whether it occurs here first, in
+    order of ids, and so stays). Removing all others leaves one occurrence of every paragraph.
 
     Null, empty and short texts have no passages, and nor has text that recurs within one document
     only. Rows that repeat an id are the same document; rows without an id are left out."""
@@ -202,15 +202,18 @@ def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_colu
     found = placed.join(repeated.select("cluster", "first"), "cluster").groupBy("id", "start").agg(
         F.max("words").alias("words"), F.min(F.col("first") == F.col("id")).alias("first")
     )
-    # Repeated paragraphs that follow each other make one passage.
+    # Repeated paragraphs that follow each other make one stretch. It is divided where paragraphs that
+    # occur here first and ones that don't meet, so that the first occurrence of each stays.
     in_order = Window.partitionBy("id").orderBy("start")
     apart = F.coalesce(F.lag(F.col("start") + F.col("words")).over(in_order) != F.col("start"), F.lit(True))
+    turns = apart | (F.lag("first").over(in_order) != F.col("first"))
     passages = (
-        found.withColumn("apart", apart.cast("int"))
-        .withColumn("passage", F.sum("apart").over(in_order))
-        .groupBy("id", "passage")
+        found.withColumns({"apart": apart.cast("int"), "turns": turns.cast("int")})
+        .withColumns({"stretch": F.sum("apart").over(in_order), "passage": F.sum("turns").over(in_order)})
+        .groupBy("id", "stretch", "passage")
         .agg(F.min("start").alias("start"), F.sum("words").alias("words"), F.min("first").alias("first"))
-        .where(F.col("words") >= PASSAGE_WORDS)
+        .withColumn("together", F.sum("words").over(Window.partitionBy("id", "stretch")))
+        .where(F.col("together") >= PASSAGE_WORDS)
     )
     passage = F.struct("start", (F.col("start") + F.col("words")).alias("end"), "words", "first")
     return passages.groupBy(F.col("id").alias(id_column)).agg(F.sort_array(F.collect_list(passage)).alias("passages"))
