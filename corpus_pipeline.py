@@ -3,6 +3,10 @@
 Every stage takes the documents that are left and returns the ones it keeps with their columns as
 they were; the last one returns the packed training sequences. Stages are written as Parquet to the
 shared folder named by ``spark.checkpoint.dir`` and read again, so a stage is never computed twice.
+
+A stage tells documents apart by numbers of its own. Rows whose doc_id is null or repeated are
+therefore documents like any others, and columns beyond those that a stage reads (doc_id, text, lang,
+source) may have any name. An empty table passes through every stage.
 """
 
 from __future__ import annotations
@@ -19,34 +23,51 @@ from tripwise.llm.packing import pack_documents
 from tripwise.llm.scratch import Scratch
 
 
-def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The documents whose ids are chosen, one row for each id."""
-    ids = chosen.select(F.col("doc_id").alias("chosen_id"))
-    return docs.join(ids, docs["doc_id"] == ids["chosen_id"], "left_semi").dropDuplicates(["doc_id"])
+def _unused(docs: DataFrame, name: str) -> str:
+    """The name, longer if the documents have a column called so."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def _numbered(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a number each, written so that a number never moves, and its column."""
+    row = _unused(docs, "row")
+    return Scratch(spark, "corpus_stage").keep(docs.withColumn(row, F.monotonically_increasing_id())), row
+
+
+def _only(docs: DataFrame, row: str, chosen: DataFrame) -> DataFrame:
+    """The numbered documents that are chosen, without their numbers."""
+    return docs.join(chosen.select(row), row, "left_semi").drop(row)
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have no recognisable language."""
-    predicted = identify_language(docs, learn_profiles(docs.where(~jobs.held_out())))
-    return _only(docs, predicted.where(F.col("lang_pred") != UNKNOWN))
+    profiles = learn_profiles(docs.where(~jobs.held_out()))
+    docs, row = _numbered(spark, docs)
+    return _only(docs, row, identify_language(docs, profiles, id_column=row).where(F.col("lang_pred") != UNKNOWN))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of identical texts."""
-    return _only(docs, exact_duplicates(docs).where("kept"))
+    docs, row = _numbered(spark, docs)
+    return _only(docs, row, exact_duplicates(docs, id_column=row).where("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    return _only(docs, near_duplicates(docs).where("kept"))
+    docs, row = _numbered(spark, docs)
+    return _only(docs, row, near_duplicates(docs, id_column=row).where("kept"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources weigh 5, 2 and 1 in turn."""
-    mixed = mix_sources(docs, jobs.SOURCE_WEIGHTS).where("copies > 0")
-    copies = mixed.select(F.col("doc_id").alias("chosen_id"), F.expr("sequence(1, int(copies))").alias("turns"))
-    repeated = docs.join(copies, docs["doc_id"] == copies["chosen_id"])
-    return repeated.select(*(docs[c] for c in docs.columns), F.explode("turns")).drop("col")
+    columns, copy = docs.columns, _unused(docs, "copy")
+    docs, row = _numbered(spark, docs)
+    mixed = mix_sources(docs, jobs.SOURCE_WEIGHTS, id_column=row).where("copies > 0")
+    copies = mixed.select(row, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias(copy))
+    return docs.join(copies, row).select(*(docs[c] for c in columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
