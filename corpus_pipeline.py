@@ -4,7 +4,7 @@ Every stage takes the documents that are left and returns the ones it keeps with
 they were; the last one returns the packed training sequences. Stages are written as Parquet to the
 shared folder named by ``spark.checkpoint.dir`` and read again, so a stage is never computed twice.
 
-A stage tells documents apart by numbers of its own. Rows whose doc_id is null or repeated are
+A stage tells documents apart by where they stand in the files they are read from. Rows whose doc_id is null or repeated are
 therefore documents like any others, and columns beyond those that a stage reads (doc_id, text, lang,
 source) may have any name. An empty table passes through every stage.
 """
@@ -21,6 +21,10 @@ from tripwise.llm.mixing import mix_sources
 from tripwise.llm.near_duplicates import near_duplicates
 from tripwise.llm.packing import pack_documents
 from tripwise.llm.scratch import Scratch
+from tripwise.operators.joins import broadcast_if_small
+
+#: Bits of a document's number that hold its place in a file.
+_PLACE_BITS = 40
 
 
 def _unused(docs: DataFrame, name: str) -> str:
@@ -32,9 +36,16 @@ def _unused(docs: DataFrame, name: str) -> str:
 
 
 def _numbered(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
-    """The documents with a number each, written so that a number never moves, and its column."""
+    """The documents with a number each, and its column: the number of the file a document is read from
+    and its place there, which stay the same whenever and wherever the file is read."""
     row = _unused(docs, "row")
-    return Scratch(spark, "corpus_stage").keep(docs.withColumn(row, F.monotonically_increasing_id())), row
+    file, place = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    # One row a file, as Spark's own list of the files has.
+    files = [(path, k << _PLACE_BITS) for k, (path,) in enumerate(docs.select(file).distinct().sort("file_path").collect())]
+    named, first = _unused(docs, "file"), _unused(docs, "first")
+    numbers = spark.createDataFrame(files, f"`{named}` string, `{first}` long")
+    placed = docs.select("*", file.alias(named), place.alias(row)).join(broadcast_if_small(numbers), named)
+    return placed.withColumn(row, F.col(first) + F.col(row)).drop(named, first), row
 
 
 def _only(docs: DataFrame, row: str, chosen: DataFrame) -> DataFrame:
