@@ -161,14 +161,18 @@ def _still_apart(met: DataFrame, joined: DataFrame, sets: DataFrame, scratch: Sc
 
 def _similar_contents(paragraphs: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
     """The components (node, component) of contents that links of SIMILAR percent make."""
-    bands = paragraphs.select("content", F.explode(F.array(*[f"band{k}" for k in range(BANDS)])).alias("band"))
-    several = bands.groupBy("band").agg(F.min("content").alias("a"), F.max("content").alias("last")).where("a <> last")
-    met = scratch.keep(
-        bands.join(several.select("band", "a"), "band")
-        .where("content <> a")
-        .select("band", "a", F.col("content").alias("b"))
-        .distinct()
-    )
+    met = None
+    for k in range(BANDS):  # one band at a time, so that the shuffle files of one are on the disks at once
+        band = paragraphs.select("content", F.col(f"band{k}").alias("band"))
+        several = band.groupBy("band").agg(F.min("content").alias("a"), F.max("content").alias("last")).where("a <> last")
+        found = scratch.keep(
+            band.join(several.select("band", "a"), "band")
+            .where("content <> a")
+            .select("band", "a", F.col("content").alias("b"))
+            .distinct()
+        )
+        met = found if met is None else met.unionByName(found)
+        scratch.tidy()
     pairs = met.select("a", "b").distinct()
     # One occurrence of each content is read again for its words.
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
@@ -178,6 +182,7 @@ def _similar_contents(paragraphs: DataFrame, texts: DataFrame, scratch: Scratch)
     read = texts.join(by_text.hint("merge"), "id").select("text", "contents", "starts")
     sets = read.mapInArrow(_sets, "contents array<long>, sets array<binary>, parities array<long>")
     sets = scratch.keep(sets.select(F.inline(F.arrays_zip("contents", "sets", "parities"))).dropDuplicates(["contents"]))
+    scratch.tidy()
     joined = components(_verify(pairs, sets), scratch)
     apart = scratch.keep(_still_apart(met, joined, sets, scratch))
     return components(_verify(apart, sets).unionByName(joined.toDF("a", "b")), scratch)
@@ -196,6 +201,7 @@ def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_colu
     columns = ", ".join(f"band{k} long" for k in range(BANDS))
     paragraphs = scratch.keep(texts.mapInArrow(_signed, f"id {kind}, start int, words int, content long, {columns}"))
     clusters = _similar_contents(paragraphs, texts, scratch).withColumnRenamed("node", "content")
+    scratch.tidy()
     placed = paragraphs.select("id", "start", "words", "content").join(clusters, "content", "left")
     placed = placed.select("id", "start", "words", F.coalesce("component", "content").alias("cluster"))
     repeated = placed.groupBy("cluster").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first <> last")

@@ -5,6 +5,8 @@ A written table is computed once, survives lost executors and cuts the lineage o
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripwise.storage import new_run_dir
@@ -27,6 +29,14 @@ class Scratch:
         kept.scratch_path = path
         return kept
 
+    def tidy(self) -> None:
+        """Have Spark remove the shuffle files of finished steps now.
+
+        It does so as soon as the driver has collected the plans that made them as garbage, which a
+        driver with memory to spare may put off until the disks are full."""
+        gc.collect()
+        self._spark._jvm.System.gc()
+
     def drop(self, kept: DataFrame) -> None:
         """Remove a table that keep() wrote in this run and that nothing reads any more."""
         path = kept.scratch_path
