@@ -69,3 +69,13 @@ def test_association_with_the_label(spark):
     found = tip_association(spark.createDataFrame(rows, "c string, none string, one string, label double"), ["c", "none", "one"])
     got = {r["column_name"]: (r["rows"], r["categories"], r["chi2"], r["cramers_v"]) for r in found.collect()}
     assert got == {"c": (4, 2, 4.0, 1.0), "none": (0, 0, None, None), "one": (3, 1, None, None)}
+
+
+def test_named_datasets_get_the_month_and_are_listed_in_place(spark, small_dir, tmp_path):
+    cleaned, trusted = f"{tmp_path}/a/cleaned", f"{tmp_path}/b/trusted"
+    rows = landing.new_month_etl(spark, small_dir, "2020-06", cleaned_uri=cleaned, trusted_uri=trusted)
+    assert _rows(rows) == _rows(inputs.in_month(inputs.trusted(spark, small_dir), "2020-06"))
+    before = sorted(tmp_path.rglob("*"))
+    files = landing.file_manifest(spark, small_dir, cleaned).collect()
+    assert files and {r["source_month"] for r in files} == {"2020-06"}
+    assert sorted(tmp_path.rglob("*")) == before

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripwise.functions import request_date, request_time
 from tripwise.operators import copies
 from tripwise.operators.cleaning import clean_trips as _clean_trips
 from tripwise.operators.cleaning import keep_rule
 from tripwise.operators.features import trip_features as _trip_features
 from tripwise.operators.recent import with_free_driver_minutes, with_recent_requests
+from tripwise.operators.reports import preview_rows
 from tripwise.plans import etl, inputs
 from tripwise.schema import LABELLED_COLUMNS, LANDING_COLUMNS, TRUSTED_COLUMNS
 from tripwise.sources.datasets import read_dataset, write_new_dataset
@@ -94,17 +96,26 @@ def monthly_etl(
     return etl.run_monthly_etl(spark, landing, zones, f"{run}/cleaned", f"{run}/trusted", months_per_batch)
 
 
-def new_month_etl(spark: SparkSession, data_dir: str, month: str = "2023-01", run_dir: str | None = None) -> DataFrame:
+def new_month_etl(
+    spark: SparkSession,
+    data_dir: str,
+    month: str = "2023-01",
+    run_dir: str | None = None,
+    cleaned_uri: str | None = None,
+    trusted_uri: str | None = None,
+) -> DataFrame:
     """Take one landed month through cleaning and features and return its trusted rows.
 
-    The month is added to the cleaned and trusted datasets in run_dir, or else in a new folder, whose
-    other months stay as they are. A month that is already finished there is not written again."""
+    The month is added to the datasets at cleaned_uri and trusted_uri, which are by default `cleaned`
+    and `trusted` in run_dir or in a new folder. Their other months stay as they are. A month that is
+    already finished there is not written again."""
     run = run_dir or new_run_dir(spark, "new_month_etl")
+    cleaned_uri, trusted_uri = cleaned_uri or f"{run}/cleaned", trusted_uri or f"{run}/trusted"
     landing = with_source_month(inputs.in_month(inputs.landing(spark, data_dir), month))
     zones = inputs.zone_map(spark, data_dir)
-    etl.run_monthly_etl(spark, landing, zones, f"{run}/cleaned", f"{run}/trusted")
+    etl.run_monthly_etl(spark, landing, zones, cleaned_uri, trusted_uri)
     schema = _trip_features(_clean_trips(landing), zones).select(*TRUSTED_COLUMNS).schema
-    return read_dataset(spark, f"{run}/trusted", TRUSTED_COLUMNS, months=[month], schema=schema)
+    return read_dataset(spark, trusted_uri, TRUSTED_COLUMNS, months=[month], schema=schema)
 
 
 def restatement_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +128,7 @@ def month_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     restated landing rows."""
     run = new_run_dir(spark, "month_restatement")
     zones = inputs.zone_map(spark, data_dir)
-    etl.land_files(spark, _sources(data_dir), f"{run}/landing").collect()
+    etl.land_files(spark, _sources(data_dir), f"{run}/landing")
     etl.run_monthly_etl(spark, read_dataset(spark, f"{run}/landing"), zones, f"{run}/cleaned", f"{run}/trusted")
     etl.restate_months(spark, f"{run}/landing", f"{run}/cleaned", f"{run}/trusted", zones, f"{run}/staging")
     return read_dataset(spark, f"{run}/landing", LANDING_COLUMNS)
@@ -134,8 +145,19 @@ def quarantine_bad_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.rejected
 
 
-def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land both layouts, then list the landed dataset's files with month, size and time."""
-    uri = f"{new_run_dir(spark, 'file_manifest')}/landing"
-    etl.land_files(spark, _sources(data_dir), uri).collect()
-    return _file_manifest(spark, uri)
+def file_manifest(spark: SparkSession, data_dir: str, dataset_uri: str | None = None) -> DataFrame:
+    """The files of a dataset with month, size and time, from storage metadata alone.
+
+    Lists dataset_uri as it is, or else lands both layouts of data_dir in a new dataset first."""
+    if dataset_uri is None:
+        dataset_uri = f"{new_run_dir(spark, 'file_manifest')}/landing"
+        etl.land_files(spark, _sources(data_dir), dataset_uri)
+    return _file_manifest(spark, dataset_uri)
+
+
+def landing_preview(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:
+    """The earliest requests of the landed trips, with date and time apart, to look at before a run."""
+    landing = inputs.landing(spark, data_dir).where("request_datetime IS NOT NULL")
+    order = ["request_datetime", "source_file", "landed_at", "PULocationID", "DOLocationID", "trip_miles", "base_passenger_fare"]
+    first = preview_rows(landing.select(*order), rows, order)
+    return first.select(request_date("request_datetime").alias("request_date"), request_time("request_datetime").alias("request_time"), *order[1:])

@@ -23,6 +23,8 @@ from tripwise.schema import LABELLED_COLUMNS, MONTH_PARTITION
 from tripwise.streaming.sources import instant_wall_clock, wall_clock_instant
 
 BATCH_ID = "batch_id"
+#: Most files that a micro-batch adds to a month.
+FILES_PER_MONTH = 4
 
 
 def _with_month(df: DataFrame) -> DataFrame:
@@ -30,9 +32,14 @@ def _with_month(df: DataFrame) -> DataFrame:
 
 
 def append_by_month(df: DataFrame, out_uri: str, checkpoint_uri: str, available_now: bool = True) -> StreamingQuery:
-    """Append a stream's rows to a month-partitioned Parquet dataset."""
+    """Append a stream's rows to a month-partitioned Parquet dataset.
+
+    The rows of a month are brought together in a few tasks first, else every task would leave a small
+    file in every month."""
+    file = F.pmod(F.xxhash64(*df.columns), F.lit(FILES_PER_MONTH))
     writer = (
         _with_month(df)
+        .repartition(MONTH_PARTITION, file)
         .writeStream.format("parquet")
         .outputMode("append")
         .partitionBy(MONTH_PARTITION)
