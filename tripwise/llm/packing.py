@@ -42,7 +42,10 @@ class _Encoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        #: Names of added tokens in lower case. A text that may hold one is encoded whole, by the definition's rules.
+        self._names = [t.content.lower().encode() for t in self._tokenizer.get_added_tokens_decoder().values()]
+        # Single words are encoded in lower case, which must not turn another spelling into such a name.
+        self._tokenizer.encode_special_tokens = True
         self._known: dict[bytes, bytes] = {}
         self._model = self._tokenizer.model
         self._direct = False
@@ -60,10 +63,19 @@ class _Encoder:
         ids = ([t.id for t in self._model.tokenize(w.decode())] if e else next(prepared).ids for w, e in zip(words, easy))
         return [pack_bytes("<%dI" % len(x), *x) for x in ids]
 
+    def _encode_whole(self, text: bytes) -> bytes:
+        self._tokenizer.encode_special_tokens = False
+        try:
+            return self._encode([text])[0]
+        finally:
+            self._tokenizer.encode_special_tokens = True
+
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
         data = [(text or "").encode("utf-8", "surrogatepass") for text in texts]
-        split = [(d.lower() if self._folds else d).split() for d in data]
+        lowered = [d.lower() for d in data]
+        whole = {i: self._encode_whole(data[i]) for i, d in enumerate(lowered) if any(name in d for name in self._names)}
+        split = [[] if i in whole else (lowered[i] if self._folds else d).split() for i, d in enumerate(data)]
         known = self._known
         if len(known) > _REMEMBERED:
             for word in list(known)[_REMEMBERED // 2 :]:
@@ -76,7 +88,7 @@ class _Encoder:
             known.update(zip(plain[at : at + 10_000], self._encode(plain[at : at + 10_000])))
         for word in closed:
             known[word] = known[word[:-1]] + known[word[-1:]]
-        return [b"".join([known[word] for word in words]) for words in split]
+        return [whole[i] if i in whole else b"".join([known[word] for word in words]) for i, words in enumerate(split)]
 
 
 @cache
