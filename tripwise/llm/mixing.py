@@ -146,6 +146,7 @@ def _rounded(rates: DataFrame, scratch: Scratch) -> DataFrame:
         drawn.join(parts, ["source_key", "part"])
         .withColumn("copies", F.col("whole") + more.cast("long"))
         .drop("whole", "place", "part", "free", "before", "fixed", "rate")
+        .withColumn("number", F.monotonically_increasing_id())  # fixed once written; ids may repeat
     )
     missing = rounded.groupBy("source_key").agg(
         (F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("missing")
@@ -157,10 +158,10 @@ def _rounded(rates: DataFrame, scratch: Scratch) -> DataFrame:
         rounded.join(missing, "source_key")
         .where(possible & (distance < F.abs("missing")))
         .groupBy("source_key")
-        .agg(F.min_by(F.struct("row", change.cast("long").alias("change")), F.struct(distance, "row")).alias("mend"))
-        .select("source_key", "mend.row", "mend.change")
+        .agg(F.min_by(F.struct("number", change.cast("long").alias("change")), F.struct(distance, "row", "copies", "number")).alias("mend"))
+        .select("mend.number", "mend.change")
     )
-    return rounded.join(mended, ["source_key", "row"], "left").withColumn(
+    return rounded.join(mended, "number", "left").withColumn(
         "copies", F.col("copies") + F.coalesce("change", F.lit(0))
     )
 
@@ -179,8 +180,7 @@ def mix_sources(
 
     The weights go to the sources in order of code points and repeat; a null source is one more
     source and comes last. Texts without words are taken once and add nothing. Rows that repeat an
-    id, or have none, count as documents of their own but share one random number, and a correction
-    for one of them applies to all. An empty table gives an empty result. Results depend on ids,
+    id, or have none, count as documents of their own but share one random number. An empty table gives an empty result. Results depend on ids,
     sizes and sources only, so a rerun gives the same mix.
     """
     scratch = Scratch(documents.sparkSession, "mixing")
