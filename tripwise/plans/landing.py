@@ -9,7 +9,7 @@ from tripwise.operators import copies
 from tripwise.operators.cleaning import clean_trips as _clean_trips
 from tripwise.operators.cleaning import keep_rule
 from tripwise.operators.features import trip_features as _trip_features
-from tripwise.operators.recent import with_free_driver_minutes, with_recent_requests
+from tripwise.operators.recent import with_free_driver_minutes, with_recent_requests, with_tip_history
 from tripwise.operators.reports import preview_rows
 from tripwise.plans import etl, inputs
 from tripwise.schema import LABELLED_COLUMNS, LANDING_COLUMNS, TRUSTED_COLUMNS
@@ -64,6 +64,19 @@ def nearest_free_driver_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return _trip_features(_clean_trips(timed), inputs.zone_map(spark, data_dir), ("free_driver_minutes",))
 
 
+def tip_history_features(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:
+    """Trusted trips with how many trips from their pickup location ended in the days before, and the
+    share of those that were tipped well.
+
+    Takes the latest copy of every file and each distinct row once. A tip counts from the drop-off on,
+    as it isn't known before."""
+    kept = copies.keep_latest_copies(inputs.landing(spark, data_dir)).where(keep_rule())
+    distinct = kept.repartition("PULocationID", "request_datetime").dropDuplicates()
+    known = ("PULocationID", "request_datetime", "dropoff_datetime")
+    trusted = _trip_features(_clean_trips(distinct), inputs.zone_map(spark, data_dir), known)
+    return with_tip_history(trusted, days).drop(*known)
+
+
 def dedup_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landing rows with exact repeats removed (all columns compared, NULL and NaN equal)."""
     return copies.dedup_trips(inputs.landing(spark, data_dir))

@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwise import __version__
-from tripwise.functions import source_month
-from tripwise.model import encoding, training
+from tripwise.functions import good_tip_label, source_month
+from tripwise.model import comparison, encoding, training
 from tripwise.model.split import train_test_split as _split
-from tripwise.operators import evaluation, reports
+from tripwise.model.split import with_folds
+from tripwise.operators import copies, evaluation, reports
+from tripwise.operators.cleaning import clean_trips, keep_rule
 from tripwise.operators.features import label_trips, trip_features
+from tripwise.operators.recent import with_free_driver_minutes, with_recent_requests, with_tip_history
 from tripwise.plans import inputs
 from tripwise.schema import LABELLED_COLUMNS, MONTH_PARTITION
 from tripwise.sources.datasets import read_dataset, write_new_dataset
@@ -86,6 +89,25 @@ def retrain_tip_model(spark: SparkSession, data_dir: str, month: str = SCORED_MO
     return spark.createDataFrame(rows, "model string, rows long, positives long, auc double, accuracy double, chosen boolean")
 
 
+def trips_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trusted trips of the latest copies, each once, with the demand, driver supply and tips at their
+    pickup location before the request."""
+    latest = copies.keep_latest_copies(inputs.landing(spark, data_dir))
+    timed = with_free_driver_minutes(with_recent_requests(latest).where(keep_rule()), latest)
+    known = ("PULocationID", "request_datetime", "dropoff_datetime")
+    more = (*known, "recent_requests", "free_driver_minutes")
+    trusted = checkpointed(trip_features(clean_trips(timed), inputs.zone_map(spark, data_dir), more))
+    return with_tip_history(trusted).drop(*known)
+
+
+def compare_tip_models(spark: SparkSession, data_dir: str, seed: int = training.DEFAULT_SEED) -> DataFrame:
+    """Whether trees, or features from around the request, beat the logistic tip model on 2020 trips."""
+    trips = inputs.in_year(trips_in_context(spark, data_dir), inputs.TRAINING_YEAR).where(encoding.numeric_features_complete())
+    labelled = trips.withColumn("label", good_tip_label("tips", "base_passenger_fare"))
+    parts = with_folds(_split(labelled, 0.7, seed), 3, seed, labelled.columns)
+    return comparison.compare_models(checkpointed(parts))
+
+
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slots and offsets of each one-hot block of the tip model's feature vector."""
     labelled = inputs.labelled_training_year(spark, data_dir)

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripwise.functions import source_month
-from tripwise.operators import evaluation, kpis, reports
+from tripwise.operators import copies, evaluation, forecast, kpis, reports
+from tripwise.operators.zones import place_borough, zone_lookup
 from tripwise.operators.zones import zone_list_conflicts as _zone_list_conflicts
 from tripwise.plans import inputs
 from tripwise.sources.trips import read_zones
+from tripwise.storage import checkpointed
 
 
 def rides_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +40,19 @@ def hourly_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.hourly_demand_profile(inputs.trusted(spark, data_dir))
 
 
+def forecast_borough_demand(spark: SparkSession, data_dir: str, month: str = "2023-01") -> DataFrame:
+    """Requests to expect in every borough and hour of a month, beside those that came.
+
+    Takes the latest copy of every file and each distinct row once. Requests count whether or not
+    cleaning keeps their trips."""
+    first, last = forecast.time_needed(month)
+    latest = copies.keep_latest_copies(inputs.landing(spark, data_dir))
+    distinct = latest.where((F.col("request_datetime") >= first) & (F.col("request_datetime") < last)).dropDuplicates()
+    placed = place_borough(distinct, zone_lookup(inputs.zone_map(spark, data_dir)), "PULocationID", "PULocationBorough", keep_unplaced=False)
+    files = copies.latest_copies(inputs.landing(spark, data_dir)).where(source_month("source_file") == month)
+    return forecast.forecast_hours(checkpointed(forecast.hourly_requests(placed)), month, landed=not files.isEmpty())
+
+
 def monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file month: trusted trips, mean fare, tip, wait and distance, and good-tip share."""
     return reports.monthly_kpis(inputs.labelled(spark, data_dir))
