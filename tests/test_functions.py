@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from tripwise.functions import (
     company_name,
     day_type,
+    epoch_micros,
     fee_flag,
     good_tip_label,
     source_month,
@@ -69,3 +70,16 @@ def test_good_tip_label(spark):
 def test_source_month(spark):
     got = _col(spark, ["fhvhv_tripdata_2020-06.parquet", "no month here", None], "string", source_month)
     assert got == ["2020-06", None, None]
+
+
+def test_epoch_micros_in_a_zone_that_skips_an_hour(spark):
+    """2:30 on 2022-03-13 doesn't exist in New York, but is a wall-clock time like any other."""
+    epoch = dt.datetime(1970, 1, 1)
+    times = [dt.datetime(2022, 3, 13, 2, 30, 0, 7), dt.datetime(1969, 12, 31, 23, 59, 59, 999_999), dt.datetime(2, 2, 2), epoch, None]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = [r[0] for r in spark.createDataFrame([(t,) for t in times], "at timestamp_ntz").select(epoch_micros("at")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == [t and (t - epoch) // dt.timedelta(microseconds=1) for t in times]

@@ -103,8 +103,14 @@ def day_type(ts: str | Column) -> Column:
 
 
 def epoch_micros(ts: str | Column) -> Column:
-    """Microseconds of a wall-clock timestamp since 1970-01-01 00:00."""
-    return F.timestamp_diff("MICROSECOND", _epoch_ntz(), _col(ts).cast(T.TimestampNTZType()))
+    """Microseconds of a wall-clock timestamp since 1970-01-01 00:00.
+
+    Taken from the parts of the time, as a difference of timestamps shifts hours that the session's
+    time zone skips in spring."""
+    at = _col(ts).cast(T.TimestampNTZType())
+    days = F.datediff(at.cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
+    minutes = (days * 24 + F.hour(at)) * 60 + F.minute(at)
+    return minutes * (60 * _MICROS_PER_SECOND) + (F.extract(F.lit("SECOND"), at) * _MICROS_PER_SECOND).cast("long")
 
 
 def epoch_seconds(ts: str | Column) -> Column:
