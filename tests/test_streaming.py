@@ -2,12 +2,15 @@ import os
 import shutil
 import tempfile
 
+from pyspark.sql import functions as F
+
 from tripwise.plans import inputs
 from tripwise.schema import LANDING_COLUMNS
 from tripwise.sources.datasets import read_dataset
 from tripwise.sources.trips import CURRENT_TABLE, LEGACY_TABLE, table_path
 from tripwise.streaming import jobs
 from tripwise.sources.trips import TRIP_FILE_PATTERN
+from tripwise.streaming.sources import instant_wall_clock, wall_clock_instant
 from tripwise.streaming.sources import landed_file_stream as _stream
 
 
@@ -73,3 +76,14 @@ def test_stream_with_no_files_yet_reads_empty(spark):
     jobs.append_by_month(stream, f"{run}/cleaned", f"{run}/ck").awaitTermination()
     out = read_dataset(spark, f"{run}/cleaned", LANDING_COLUMNS, schema=stream.schema)
     assert out.count() == 0 and out.columns == LANDING_COLUMNS
+
+
+def test_event_time_keeps_an_hour_that_the_session_time_zone_skips(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        at = spark.sql("SELECT timestamp_ntz'2021-03-14 02:30:00' AS at")
+        row = at.select(F.unix_micros(wall_clock_instant("at")), F.hour(instant_wall_clock(wall_clock_instant("at")))).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert tuple(row) == (1_615_689_000_000_000, 2)

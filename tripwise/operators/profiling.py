@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripwise.functions import is_missing, whole_miles
+from tripwise.functions import epoch_micros, is_missing, whole_miles
 from tripwise.operators.ranking import (
     exact_quantiles,
     freeze_small,
@@ -125,14 +125,9 @@ def describe_columns(df: DataFrame) -> list[tuple[str, bool]]:
     return out
 
 
-def _micros(name: str):
-    col = F.col(f"`{name}`").cast(T.TimestampNTZType())
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType()), col)
-
-
 def _as_number(name: str, is_time: bool):
     if is_time:
-        return _micros(name).cast("double") / F.lit(1e6)
+        return epoch_micros(F.col(f"`{name}`")).cast("double") / F.lit(1e6)
     return F.nanvl(F.col(f"`{name}`").cast("double"), F.lit(None).cast("double"))
 
 
@@ -153,7 +148,7 @@ def profile_describe(df: DataFrame, quartiles: tuple[float, float, float] = (0.2
                         F.lit(n).alias("column_name"),
                         F.lit(t).alias("is_time"),
                         _as_number(n, t).alias("value"),
-                        (_micros(n) if t else F.lit(None).cast("bigint")).alias("micros"),
+                        (epoch_micros(F.col(f"`{n}`")) if t else F.lit(None).cast("bigint")).alias("micros"),
                     )
                     for n, t in cols
                 ]

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripwise.functions import epoch_micros
 from tripwise.schema import LANDING_COLUMNS, LANDING_SCHEMA
 
 
@@ -32,8 +33,7 @@ def _epoch_ntz() -> Column:
 def wall_clock_instant(ts: str | Column) -> Column:
     """A wall-clock timestamp as the instant with the same reading in UTC. Watermarks need
     instants; this keeps event time independent of the session time zone."""
-    col = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), col))
+    return F.timestamp_micros(epoch_micros(ts))
 
 
 def instant_wall_clock(ts: str | Column) -> Column:
