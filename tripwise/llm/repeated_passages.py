@@ -202,10 +202,17 @@ def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_colu
     paragraphs = scratch.keep(texts.mapInArrow(_signed, f"id {kind}, start int, words int, content long, {columns}"))
     clusters = _similar_contents(paragraphs, texts, scratch).withColumnRenamed("node", "content")
     scratch.tidy()
-    placed = paragraphs.select("id", "start", "words", "content").join(clusters, "content", "left")
-    placed = placed.select("id", "start", "words", F.coalesce("component", "content").alias("cluster"))
-    repeated = placed.groupBy("cluster").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first <> last")
-    found = placed.join(repeated.select("cluster", "first"), "cluster").groupBy("id", "start").agg(
+    # Most contents occur once, so the repeated ones are found first, and paragraphs are shuffled only to meet these.
+    # The smallest content of a component isn't among its nodes.
+    smallest = clusters.select(F.col("component").alias("content"), "component").distinct()
+    clusters = clusters.unionByName(smallest)
+    contents = paragraphs.groupBy("content").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    contents = scratch.keep(contents.join(clusters, "content", "left").where("component is not null or first <> last"))
+    contents = contents.withColumn("cluster", F.coalesce("component", "content"))
+    scratch.tidy()
+    clusters = contents.groupBy("cluster").agg(F.min("first").alias("first"), F.max("last").alias("last")).where("first <> last")
+    repeated = contents.select("content", "cluster").join(clusters, "cluster").select("content", "first")
+    found = paragraphs.select("id", "start", "words", "content").join(repeated, "content").groupBy("id", "start").agg(
         F.max("words").alias("words"), F.min(F.col("first") == F.col("id")).alias("first")
     )
     # Repeated paragraphs that follow each other make one stretch. It is divided where paragraphs that
