@@ -22,6 +22,8 @@ SIZE = 1024
 #: Texts per language that the profiles are learned from, those with the lowest hashes of their ids.
 TRAINING_TEXTS = 1000
 UNKNOWN = "und"
+#: Hashes of ids are counted in 2 to the power of this many ranges to find the lowest ones.
+_RANGE_BITS = 14
 #: Texts, and distinct runs of letters, that are multiplied at a time.
 _TEXTS = 128
 _RUNS = 4096
@@ -110,8 +112,14 @@ def learn_profiles(
     labelled = documents.select(
         F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(language_column).alias("language")
     ).where("id is not null and language is not null")
-    order = Window.partitionBy("language").orderBy(F.xxhash64("id"), "id")
-    chosen = labelled.select("id", "language").withColumn("place", F.row_number().over(order)).where(F.col("place") <= texts)
+    hashed = labelled.select("id", "language", F.xxhash64("id").alias("hash")).withColumn("range", F.shiftright("hash", 64 - _RANGE_BITS))
+    # Only ids in the lowest ranges of hashes are ranked, so that a frequent language isn't sorted in one task.
+    upward = Window.partitionBy("language").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = hashed.groupBy("language", "range").agg(F.count("*").alias("ids")).withColumn("below", F.sum("ids").over(upward))
+    bounds = ranges.where(F.coalesce("below", F.lit(0)) < texts).groupBy("language").agg(F.max("range").alias("bound"))
+    order = Window.partitionBy("language").orderBy("hash", "id")
+    lowest = hashed.join(F.broadcast(bounds), "language").where("range <= bound")  # one bound for each language
+    chosen = lowest.withColumn("place", F.row_number().over(order)).where(F.col("place") <= texts)
     # At most `texts` ids for each language.
     sample = labelled.select("id", "text").join(F.broadcast(chosen.select("id", "language")), "id")
     sums = sample.select("language", "text").mapInArrow(_summed, "language string, vector array<double>")
