@@ -152,11 +152,23 @@ def _spelled(text: Column) -> Column:
     return F.when(text.rlike(r"[\x20(\[][aA][tT][\x20)\]]|\x20@|@\x20"), found)
 
 
-def _free(known: Column, start: Column, end: Column) -> Column:
-    return ~F.exists(known, lambda k: (k["start"] < end) & (start < k["end"]))
+def _free(candidates: DataFrame, known: DataFrame) -> DataFrame:
+    """The candidates that overlap no known span of their row.
+
+    Both are walked in order of start, so that a text with many of each takes no longer than others."""
+    spans = candidates.withColumns({"from": F.lit(None).cast("long"), "to": F.lit(None).cast("long")}).unionByName(
+        known.select("row", "start", F.col("start").alias("from"), F.col("end").alias("to")), allowMissingColumns=True
+    )
+    by_start = Window.partitionBy("row").orderBy("start")
+    reached = F.max("to").over(by_start.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    # Downward, a window that ends at the current row is a running one.
+    following = F.min("from").over(Window.partitionBy("row").orderBy(F.desc("start")).rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    placed = spans.withColumns({"reached": reached, "following": following})
+    free = F.coalesce(F.col("reached") <= F.col("start"), F.lit(True)) & F.coalesce(F.col("following") >= F.col("end"), F.lit(True))
+    return placed.where(F.col("from").isNull() & free).select(candidates.columns)
 
 
-def _number_candidates(numbers: Column, known: Column) -> Column:
+def _number_candidates(numbers: Column) -> Column:
     """Every sequence of neighbouring groups that has as many digits as an identifier."""
 
     def of_run(run: Column) -> Column:
@@ -179,11 +191,11 @@ def _number_candidates(numbers: Column, known: Column) -> Column:
 
         return F.filter(F.transform(ahead, up_to), lambda c: F.length(c["digits"]).between(*_DIGITS))
 
-    found = F.filter(F.flatten(F.transform(numbers, of_run)), lambda c: _free(known, c["start"], c["end"]))
+    found = F.flatten(F.transform(numbers, of_run))
     return F.transform(found, lambda c: F.struct(c["start"], c["end"], c["pattern"], F.xxhash64(c["digits"]).alias("value")))
 
 
-def _spelled_candidates(spelled: Column, known: Column) -> Column:
+def _spelled_candidates(spelled: Column) -> Column:
     """Each spelled address with two, three, four and five labels, as far as there are as many."""
 
     def of_place(place: Column) -> Column:
@@ -202,8 +214,7 @@ def _spelled_candidates(spelled: Column, known: Column) -> Column:
 
         return F.array(*[with_labels(more) for more in range(1, 5)])
 
-    found = F.flatten(F.transform(spelled, of_place))
-    return F.filter(found, lambda c: c.isNotNull() & _free(known, c["start"], c["end"]))
+    return F.filter(F.flatten(F.transform(spelled, of_place)), lambda c: c.isNotNull())
 
 
 def confident_patterns(edges: DataFrame, scratch: Scratch) -> DataFrame:
@@ -250,9 +261,10 @@ def personal_data(documents: DataFrame, id_column: str = "doc_id", text_column:
     seeds = scratch.keep(found.select(F.explode("known.seeds").alias("seeds")).select(F.inline("seeds")).distinct())
     # Only patterns with enough known identifiers can find new ones.
     supported = scratch.keep(seeds.groupBy("pattern").agg(F.count("*").alias("n")).where(F.col("n") >= SUPPORT).select("pattern"))
-    numbers = found.select("row", F.inline(_number_candidates(F.col("numbers"), F.col("known"))))
-    spelled = found.select("row", F.inline(_spelled_candidates(F.col("spelled"), F.col("known"))))
-    candidates = scratch.keep(numbers.unionByName(spelled).join(supported, "pattern", "left_semi"))
+    numbers = found.select("row", F.inline(_number_candidates(F.col("numbers"))))
+    spelled = found.select("row", F.inline(_spelled_candidates(F.col("spelled"))))
+    taken = found.select("row", F.explode("known").alias("k")).select("row", "k.start", "k.end")
+    candidates = scratch.keep(_free(numbers.unionByName(spelled).join(supported, "pattern", "left_semi"), taken))
     edges = seeds.withColumn("known", F.lit(True)).unionByName(
         candidates.select("pattern", "value").withColumn("known", F.lit(False))
     )
