@@ -26,6 +26,11 @@ def landed_file_stream(
     return reader.parquet(f"{source_dir.rstrip('/')}/{pattern}").select(*LANDING_COLUMNS)
 
 
+def landed_file_count(spark: SparkSession, source_dir: str, pattern: str = "*.parquet") -> int:
+    """How many files landed_file_stream finds now; none is opened."""
+    return len(spark.read.schema(LANDING_SCHEMA).parquet(f"{source_dir.rstrip('/')}/{pattern}").inputFiles())
+
+
 def _epoch_ntz() -> Column:
     return F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType())
 
