@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from tripwise.operators import copies
+from tripwise.operators import copies, profiling
 
 
 def test_repeats_are_sought_by_more_tasks_than_read(spark):
@@ -10,3 +10,23 @@ def test_repeats_are_sought_by_more_tasks_than_read(spark):
     found = copies.dedup_trips(rows)
     assert found.count() == 400
     assert found.rdd.getNumPartitions() == 3 * copies.TASKS_PER_FILE_PIECE
+
+
+def test_profile_ranks_only_values_near_the_quartiles(spark, monkeypatch):
+    ranked = []
+    rank = profiling.quantiles_from_bands
+
+    def watched(data, bands, below, band, *more):
+        ranked.append(band.agg(F.sum("n")).first()[0])
+        return rank(data, bands, below, band, *more)
+
+    monkeypatch.setattr(profiling, "quantiles_from_bands", watched)
+    rows = spark.range(20_001).select(F.col("id").alias("a"), (-F.col("id") / 2).alias("b"), F.lit(None).cast("double").alias("c"))
+    found = {r["column_name"]: (r["count"], r["q1"], r["median"], r["q3"]) for r in profiling.profile_describe(rows).collect()}
+    assert found == {"a": (20_001, 5000.0, 10_000.0, 15_000.0), "b": (20_001, -7500.0, -5000.0, -2500.0), "c": (0, None, None, None)}
+    assert ranked[0] < 0.05 * 2 * 20_001
+
+
+def test_profile_of_a_table_without_rows(spark):
+    rows = spark.range(0).select("id", F.lit(1.5).alias("x"))
+    assert sorted(tuple(r) for r in profiling.profile_describe(rows).select("column_name", "count", "median").collect()) == [("id", 0, None), ("x", 0, None)]

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,7 +17,9 @@ from tripwise.functions import epoch_micros, is_missing, whole_miles
 from tripwise.operators.ranking import (
     exact_quantiles,
     freeze_small,
+    quantile_bands,
     quantile_sketch,
+    quantiles_from_bands,
     quantiles_from_sketch,
     value_counts,
 )
@@ -131,45 +133,52 @@ def _as_number(name: str, is_time: bool):
     return F.nanvl(F.col(f"`{name}`").cast("double"), F.lit(None).cast("double"))
 
 
+def _quartiles_by_column(numbers: DataFrame, names: list[str], sketch: DataFrame, probs: list[float]) -> DataFrame:
+    """Exact quantiles of the columns v0, v1, ... of numbers, which names lists, from their sketches."""
+    bands = quantile_bands(sketch, probs, ["column_name"])
+    if bands.isEmpty():
+        return bands.select("column_name", "prob", F.lit(None).cast("double").alias("quantile"))
+    places = [(r["column_name"], r["prob"], F.col(f"v{names.index(r['column_name'])}"), r["lo"], r["hi"]) for r in bands.collect()]
+
+    def keyed(name: str, prob: float, more: Column) -> Column:
+        return F.struct(F.lit(name).alias("column_name"), F.lit(prob).alias("prob"), more)
+
+    under = [keyed(name, p, F.count_if(v < lo).alias("below")) for name, p, v, lo, _ in places]
+    inside = [F.when(v.between(lo, hi), keyed(name, p, v.alias("value"))) for name, p, v, lo, hi in places]
+    below = numbers.agg(F.array(*under).alias("counts")).select(F.inline("counts"))
+    band = numbers.select(F.inline(F.array_compact(F.array(*inside)))).groupBy("column_name", "prob", "value").agg(F.count(F.lit(1)).alias("n"))
+    stacked = numbers.select(F.inline(F.array(*(F.struct(F.lit(n).alias("column_name"), F.col(f"v{i}").alias("value")) for i, n in enumerate(names)))))
+    return quantiles_from_bands(stacked.where("value IS NOT NULL"), bands, checkpointed(below), checkpointed(band), probs, ["column_name"])
+
+
 def profile_describe(df: DataFrame, quartiles: tuple[float, float, float] = (0.25, 0.5, 0.75)) -> DataFrame:
     """count, mean, std (sample), min, exact q1/median/q3 and max per numeric or timestamp column.
 
     Timestamps are epoch seconds of the wall clock, with std NULL (their mean comes from an exact
     sum of microseconds). Missing values are ignored; with no values every statistic but count is
-    NULL. The columns are stacked into (column, value) rows and one aggregation per column yields
-    both the moments and the quantile sketch, so the table is read twice in all: once for that
-    aggregation and once to rank the thin band around each quartile."""
+    NULL. The table is read three times and never turned into a row per value: for the moments with a
+    quantile sketch of every column, to count the values below the thin band around each quartile, and
+    to pick out the values inside it, which are then ranked."""
     cols = describe_columns(df)
-    stacked = df.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(n).alias("column_name"),
-                        F.lit(t).alias("is_time"),
-                        _as_number(n, t).alias("value"),
-                        (epoch_micros(F.col(f"`{n}`")) if t else F.lit(None).cast("bigint")).alias("micros"),
-                    )
-                    for n, t in cols
-                ]
-            )
-        )
-    ).where(F.col("value").isNotNull())
     probs = list(quartiles)
-    micro_mean = F.try_divide(F.sum(F.col("micros").cast("decimal(38,0)")).cast("double"), F.count("micros")) / F.lit(1e6)
-    summary = freeze_small(
-        stacked.groupBy("column_name").agg(
-            F.count(F.lit(1)).alias("total"),
-            F.when(F.first("is_time"), micro_mean).otherwise(F.avg("value")).alias("mean"),
-            F.when(F.first("is_time"), F.lit(None).cast("double")).otherwise(F.stddev_samp("value")).alias("std"),
-            F.min("value").alias("min"),
-            F.max("value").alias("max"),
-            quantile_sketch("value", probs).alias("b"),
-        )
-    )
-    q = quantiles_from_sketch(
-        stacked.select("column_name", "value"), summary.select("column_name", "total", "b"), probs, ["column_name"]
+    times = [i for i, (_, is_time) in enumerate(cols) if is_time]
+    numbers = df.select(
+        *(_as_number(n, t).alias(f"v{i}") for i, (n, t) in enumerate(cols)),
+        *(epoch_micros(F.col(f"`{cols[i][0]}`")).alias(f"micros{i}") for i in times),
     )
+
+    def moments(i: int) -> Column:
+        v, micros = F.col(f"v{i}"), F.col(f"micros{i}")
+        mean, std = F.avg(v), F.stddev_samp(v)
+        if i in times:
+            mean = F.try_divide(F.sum(micros.cast("decimal(38,0)")).cast("double"), F.count(micros)) / F.lit(1e6)
+            std = F.lit(None).cast("double")
+        stats = {"total": F.count(v), "mean": mean, "std": std, "min": F.min(v), "max": F.max(v), "b": quantile_sketch(v, probs)}
+        return F.struct(F.lit(cols[i][0]).alias("column_name"), *(stat.alias(name) for name, stat in stats.items()))
+
+    one_row = numbers.agg(F.array(*(moments(i) for i in range(len(cols)))).alias("columns"))
+    summary = freeze_small(one_row.select(F.inline("columns")).where("total > 0"))
+    q = _quartiles_by_column(numbers, [n for n, _ in cols], summary.select("column_name", "total", "b"), probs)
     wide = q.groupBy("column_name").agg(
         *[F.max(F.when(F.col("prob") == p, F.col("quantile"))).alias(name) for p, name in zip(quartiles, ("q1", "median", "q3"))]
     )

@@ -194,8 +194,28 @@ def quantiles_from_sketch(
     ``value``; sketch holds, per group, ``total`` (its values) and ``b`` (quantile_sketch over the
     same probs). Lets a caller fold the sketch into an aggregation it runs anyway."""
     groups = list(group_cols)
+    keys = groups + ["prob"]
+    bands = quantile_bands(sketch, probs, groups)
+    # The sketch returns values of the column's own type, so bounds compare exactly.
+    v = F.col("value")
+    position = F.when(v < F.col("lo"), -1).when(v > F.col("hi"), 1).otherwise(0)
+    located = data.join(bands.select(*keys, "lo", "hi"), on=groups, how="inner")
+    tallies = (
+        located.groupBy(*keys, position.alias("position"), F.when(position == 0, F.col("value")).alias("value"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    tallies = checkpointed(tallies)
+    below = tallies.where(F.col("position") == -1).groupBy(*keys).agg(F.sum("n").alias("below"))
+    band = tallies.where(F.col("position") == 0).select(*keys, "value", "n")
+    return quantiles_from_bands(data, bands, below, band, probs, groups, segments)
+
+
+def quantile_bands(sketch: DataFrame, probs: list[float], group_cols: list[str]) -> DataFrame:
+    """Per group and p, the values ``lo`` and ``hi`` between which a sketch places the quantile, with
+    the group's ``total``."""
+    groups = list(group_cols)
     k = len(probs)
-    bands = freeze_small(
+    return freeze_small(
         sketch.select(
             *groups,
             "total",
@@ -213,18 +233,21 @@ def quantiles_from_sketch(
             ),
         )
     )
+
+
+def quantiles_from_bands(
+    data: DataFrame,
+    bands: DataFrame,
+    below: DataFrame,
+    band: DataFrame,
+    probs: list[float],
+    group_cols: list[str],
+    segments: int | None = None,
+) -> DataFrame:
+    """exact_quantiles once the values are placed: below holds, per group and p, how many values lie
+    under quantile_bands; band holds the distinct ``value``s inside them, each with ``n``, its rows."""
+    groups = list(group_cols)
     keys = groups + ["prob"]
-    # The sketch returns values of the column's own type, so bounds compare exactly.
-    v = F.col("value")
-    position = F.when(v < F.col("lo"), -1).when(v > F.col("hi"), 1).otherwise(0)
-    located = data.join(bands.select(*keys, "lo", "hi"), on=groups, how="inner")
-    tallies = (
-        located.groupBy(*keys, position.alias("position"), F.when(position == 0, F.col("value")).alias("value"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    tallies = checkpointed(tallies)
-    below = tallies.where(F.col("position") == -1).groupBy(*keys).agg(F.sum("n").alias("below"))
-    band = tallies.where(F.col("position") == 0).select(*keys, "value", "n")
     band_size = band.groupBy(*keys).agg(F.sum("n").alias("band"))
     targets, rows = _freeze_rows(
         _rank_targets(
