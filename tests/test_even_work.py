@@ -1,8 +1,25 @@
 """Work that is dealt out evenly, whatever the files hold, and column profiles that rank few values."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from tripwise.model import encoding
 from tripwise.operators import copies, profiling
+from tripwise.plans import inputs
+
+
+@pytest.fixture
+def every_task(spark):
+    """Keeps small partitions apart."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.unset(setting)
+
+
+def _busiest_share(df):
+    sizes = [r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
 
 
 def test_repeats_are_sought_by_more_tasks_than_read(spark):
@@ -30,3 +47,8 @@ def test_profile_ranks_only_values_near_the_quartiles(spark, monkeypatch):
 def test_profile_of_a_table_without_rows(spark):
     rows = spark.range(0).select("id", F.lit(1.5).alias("x"))
     assert sorted(tuple(r) for r in profiling.profile_describe(rows).select("column_name", "count", "median").collect()) == [("id", 0, None), ("x", 0, None)]
+
+
+def test_rows_from_one_task_are_assembled_by_many(spark, small_dir, every_task):
+    one_task = inputs.labelled_training_year(spark, small_dir).coalesce(1)
+    assert _busiest_share(encoding.assemble_features(one_task)) < 0.3

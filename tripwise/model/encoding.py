@@ -16,6 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripwise.model.split import dealt_evenly
 from tripwise.schema import CALENDAR_COLUMNS, CATEGORY_COLUMNS, NUMERIC_FEATURES
 
 ENCODED_COLUMNS = CATEGORY_COLUMNS + CALENDAR_COLUMNS
@@ -110,7 +111,8 @@ def assemble_features(labelled: DataFrame) -> DataFrame:
 
     Indexer and encoders are fitted on all labelled rows, so the layout is the one
     one_hot_layout reports; rows lacking a numeric feature are then left out and assembled."""
-    encoded = fit_encoders(labelled).transform(labelled.where(numeric_features_complete()))
+    usable = labelled.where(numeric_features_complete()).select(*ENCODED_COLUMNS, *NUMERIC_FEATURES, "label")
+    encoded = fit_encoders(labelled).transform(dealt_evenly(usable))
     return encoded.select(vector_to_array("features").alias("features"), "label")
 
 

@@ -27,3 +27,11 @@ def train_test_split(df: DataFrame, train_fraction: float = 0.7, seed: int = 42)
 def with_folds(df: DataFrame, folds: int = 3, seed: int = 42, columns: list[str] | None = None) -> DataFrame:
     """Add fold, an integer in [0, folds): disjoint folds that together cover every row."""
     return df.withColumn("fold", F.pmod(row_hash(df, seed, "fold", columns), F.lit(folds)).cast("int"))
+
+
+def dealt_evenly(df: DataFrame) -> DataFrame:
+    """The same rows in partitions of about equal size.
+
+    Landed files hold whole months, so the rows of a year all come from a few scan tasks, and costly
+    steps after the scan would keep only as many cores busy."""
+    return df.repartition(row_hash(df, 0, "deal"))
