@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tripwise.model import encoding
+from tripwise.model import encoding, training
 from tripwise.operators import copies, profiling
 from tripwise.plans import inputs
 
@@ -22,6 +22,25 @@ def _busiest_share(df):
     return max(sizes) / sum(sizes)
 
 
+def test_rows_from_one_task_are_assembled_by_many(spark, small_dir, every_task):
+    one_task = inputs.labelled_training_year(spark, small_dir).coalesce(1)
+    assert _busiest_share(encoding.assemble_features(one_task)) < 0.3
+
+
+def test_rows_from_one_task_are_trained_on_by_many(spark, small_dir, every_task, tmp_path, monkeypatch):
+    class Seen(Exception):
+        pass
+
+    def look(rows, **_):
+        raise Seen(_busiest_share(rows))
+
+    monkeypatch.setattr(training, "cross_validate", look)
+    prepared = training.prepare_training_rows(inputs.labelled_training_year(spark, small_dir).coalesce(1))
+    with pytest.raises(Seen) as seen:
+        training.train(spark, prepared, str(tmp_path))
+    assert seen.value.args[0] < 0.3
+
+
 def test_repeats_are_sought_by_more_tasks_than_read(spark):
     rows = spark.range(0, 1000, 1, 3).select((F.col("id") % 400).alias("a"), F.when(F.col("id") < 0, 1.5).alias("b"))
     found = copies.dedup_trips(rows)
@@ -47,8 +66,3 @@ def test_profile_ranks_only_values_near_the_quartiles(spark, monkeypatch):
 def test_profile_of_a_table_without_rows(spark):
     rows = spark.range(0).select("id", F.lit(1.5).alias("x"))
     assert sorted(tuple(r) for r in profiling.profile_describe(rows).select("column_name", "count", "median").collect()) == [("id", 0, None), ("x", 0, None)]
-
-
-def test_rows_from_one_task_are_assembled_by_many(spark, small_dir, every_task):
-    one_task = inputs.labelled_training_year(spark, small_dir).coalesce(1)
-    assert _busiest_share(encoding.assemble_features(one_task)) < 0.3
