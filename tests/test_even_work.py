@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripwise.model import encoding, training
+from tripwise.model.split import dealt_evenly
 from tripwise.operators import copies, profiling
 from tripwise.plans import inputs
 
@@ -41,6 +42,22 @@ def test_rows_from_one_task_are_trained_on_by_many(spark, small_dir, every_task,
     assert seen.value.args[0] < 0.3
 
 
+@pytest.fixture
+def few_tasks(spark):
+    """Lets Spark join small partitions up to their advised size, even if cores stay idle."""
+    setting = "spark.sql.adaptive.coalescePartitions.parallelismFirst"
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.unset(setting)
+
+
+def test_dealt_rows_are_not_joined_again(spark, few_tasks):
+    rows = spark.range(0, 10_000, 1, 3)
+    dealt = dealt_evenly(rows)
+    assert _busiest_share(dealt.localCheckpoint()) < 0.1
+    assert dealt_evenly(spark.range(0, 10_000, 1, 50)).rdd.getNumPartitions() == 50
+
+
 def test_repeats_are_sought_by_more_tasks_than_read(spark):
     rows = spark.range(0, 1000, 1, 3).select((F.col("id") % 400).alias("a"), F.when(F.col("id") < 0, 1.5).alias("b"))
     found = copies.dedup_trips(rows)

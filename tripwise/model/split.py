@@ -29,9 +29,14 @@ def with_folds(df: DataFrame, folds: int = 3, seed: int = 42, columns: list[str]
     return df.withColumn("fold", F.pmod(row_hash(df, seed, "fold", columns), F.lit(folds)).cast("int"))
 
 
-def dealt_evenly(df: DataFrame) -> DataFrame:
+def dealt_evenly(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """The same rows in partitions of about equal size.
 
     Landed files hold whole months, so the rows of a year all come from a few scan tasks, and costly
-    steps after the scan would keep only as many cores busy."""
-    return df.repartition(row_hash(df, 0, "deal"))
+    steps after the scan would keep only as many cores busy. The number of partitions is fixed, two for
+    each core, as Spark would else join the narrow rows into a few partitions again. It is never below the
+    number of tasks that read source, so that no partition grows with the input. Counting these runs the
+    shuffles of a table, so name the table that was read where df comes from any."""
+    read = df if source is None else source
+    tasks = max(2 * df.sparkSession.sparkContext.defaultParallelism, read.rdd.getNumPartitions())
+    return df.repartition(tasks, row_hash(df, 0, "deal"))
