@@ -3,10 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tripwise.model import encoding, training
+from tripwise.model import comparison, encoding, training
 from tripwise.model.split import dealt_evenly
 from tripwise.operators import copies, profiling
-from tripwise.plans import inputs
+from tripwise.plans import inputs, model
 
 
 @pytest.fixture
@@ -58,6 +58,11 @@ def test_dealt_rows_are_not_joined_again(spark, few_tasks):
     assert dealt_evenly(spark.range(0, 10_000, 1, 50)).rdd.getNumPartitions() == 50
 
 
+def test_models_are_compared_on_evenly_dealt_rows(spark, small_dir, few_tasks, monkeypatch):
+    monkeypatch.setattr(comparison, "compare_models", _busiest_share)
+    assert model.compare_tip_models(spark, small_dir) < 0.3
+
+
 def test_repeats_are_sought_by_more_tasks_than_read(spark):
     rows = spark.range(0, 1000, 1, 3).select((F.col("id") % 400).alias("a"), F.when(F.col("id") < 0, 1.5).alias("b"))
     found = copies.dedup_trips(rows)
