@@ -2,6 +2,7 @@
 
 import random
 
+from tripwise.llm import repeated_passages as operator
 from tripwise.llm.repeated_passages import paragraph_starts, repeated_passages
 from tripwise.llm.words import word_hashes
 
@@ -46,3 +47,21 @@ def test_one_occurrence_of_every_paragraph_stays(spark):
         assert n or any(4 * len(own & other) >= 3 * len(own | other) for other in left)
     # Repeats are gone but for the edges of a passage, where paragraphs differ from text to text.
     assert sum(after.values()) - len(after) <= 1
+
+
+def test_versions_of_passages_are_not_compared_all_with_all(spark, monkeypatch):
+    compared = []
+    find = operator._still_apart
+
+    def counted(*args):
+        found = find(*args).localCheckpoint()
+        compared.append(found.count())
+        return found
+
+    monkeypatch.setattr(operator, "_still_apart", counted)
+    rng = random.Random(3)
+    # Each passage stands in a hundred texts that go on differently.
+    passages = [_words(rng, 60) for _ in range(8)]
+    rows = [(i, " ".join(_words(rng, 15) + passages[i % 8] + _words(rng, 15))) for i in range(800)]
+    assert repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).count() == len(rows)
+    assert compared[0] < len(rows) / 8

@@ -6,8 +6,8 @@ share some fifty words then share whole paragraphs, wherever the passage stands
 
 Equal paragraphs are one. Others meet in bands of one MinHash coordinate each, the setting with the
 highest recall; unrelated texts hardly share five words in a row, so few meet in vain. Colliding
-paragraphs are compared with the first of their band by exact Jaccard similarity, and links make
-components. The paragraphs of a band that are still apart from its largest component are then compared
+paragraphs are compared with the first of their band by exact Jaccard similarity, those that differ
+at their ends only are linked by the core they share, and links make components. The paragraphs of a band that are still apart from its largest component are then compared
 with every other component there, so no link of a band is lost. Every occurrence of a component but
 the first is marked for removal.
 """
@@ -34,6 +34,10 @@ SIMILAR = 75
 #: Words that neighbouring repeated paragraphs have together at least, to count. A shared
 #: passage of fifty words has about this many in paragraphs that lie wholly inside it.
 PASSAGE_WORDS = 28
+#: Shingles at the ends in which versions of a paragraph differ, at most, to be linked by what they share.
+TRIMMED = 4
+#: Columns of parity bits. Sets of which few shingles differ may agree in one by chance, but hardly in all.
+_PARITIES = [f"parities{k}" for k in range(4)]
 #: Tasks among which the paragraphs of a crowded band are divided.
 _PARTS = 16
 
@@ -82,20 +86,37 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), *columns], names)
 
 
+def _distinct(hashes: np.ndarray) -> np.ndarray:
+    """The distinct values in order of their first occurrence."""
+    found = dict.fromkeys(hashes.tolist())
+    return hashes if len(found) == len(hashes) else np.array(list(found), dtype=np.uint64)
+
+
+def _parities(sets: list[np.ndarray]) -> np.ndarray:
+    """For each set, whether an odd number of its hashes falls on each of 64 places, dealt out anew for
+    each column of parities."""
+    sizes = np.array([len(s) for s in sets], dtype=np.int64)
+    shifts = np.arange(0, 64, 64 // len(_PARITIES), dtype=np.uint64)
+    places = (mix64(np.concatenate([*sets, np.zeros(1, dtype=np.uint64)]))[:, None] >> shifts) % np.uint64(64)
+    odd = np.bitwise_xor.reduceat(np.uint64(1) << places, np.r_[0, np.cumsum(sizes)])[:-1]
+    return np.where(sizes[:, None] > 0, odd, np.uint64(0)).view(np.int64)
+
+
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shingles of the paragraphs that begin at `starts` in each row's text, and whether an odd
-    number of them falls on each of 64 places."""
+    """The distinct shingles, in order, of the paragraphs that begin at `starts` in each row's text, and
+    their parities."""
     for batch in batches:
         sets, parities = [], []
         for text, wanted in zip(batch.column("text"), batch.column("starts").to_pylist()):
             words = word_hashes(text.as_py())
             starts = paragraph_starts(words)
             ends = dict(zip(starts.tolist(), [*starts[1:].tolist(), len(words)]))
-            found = [np.unique(runs(words[at : ends.get(at, at)])) for at in wanted]
+            found = [_distinct(runs(words[at : ends.get(at, at)])) for at in wanted]
             sets.append([f.tobytes() for f in found])
-            parities.append([np.bitwise_xor.reduce(np.uint64(1) << (f % np.uint64(64))).view(np.int64) for f in found])
-        columns = [pa.array(sets, pa.list_(pa.binary())), pa.array(parities, pa.list_(pa.int64()))]
-        yield pa.RecordBatch.from_arrays([batch.column("contents"), *columns], ["contents", "sets", "parities"])
+            parities.append(_parities(found))
+        columns = [pa.array([p[:, k] for p in parities], pa.list_(pa.int64())) for k in range(len(_PARITIES))]
+        columns = [batch.column("contents"), pa.array(sets, pa.list_(pa.binary())), *columns]
+        yield pa.RecordBatch.from_arrays(columns, ["contents", "sets", *_PARITIES])
 
 
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,16 +138,53 @@ def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def _still_apart(met: DataFrame, joined: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
-    """Pairs (a, b) of a band that are in different components and may be similar.
+def _cores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each paragraph of a band, what is left of its n shingles without the first i and the last j, for
+    each i and j that a similar paragraph can differ in, up to TRIMMED together: a hash and how many those are."""
+    for batch in batches:
+        sets = batch.column("sets").to_pylist()
+        n = np.array([len(x) // 8 for x in sets], dtype=np.int64)
+        ends = np.cumsum(n)
+        before = np.r_[np.uint64(0), np.bitwise_xor.accumulate(mix64(np.frombuffer(b"".join(sets), dtype=np.uint64)))]
+        most = np.where(n > 0, np.minimum(TRIMMED, n * (100 - SIMILAR) // 100), -1)
+        for i in range(TRIMMED + 1):
+            for j in range(TRIMMED + 1 - i):
+                rows = np.flatnonzero(most >= i + j)
+                cores = before[ends[rows] - j] ^ before[ends[rows] - n[rows] + i]
+                same = [batch.column(c).take(pa.array(rows)) for c in ("band", "content")]
+                columns = [pa.array(cores.view(np.int64)), pa.array(n[rows] - i - j), pa.array(n[rows])]
+                yield pa.RecordBatch.from_arrays([*same, *columns], ["band", "content", "core", "shared", "n"])
 
-    One of the two is always outside the band's largest component, so the many versions of a passage
-    are not compared with each other again."""
+
+def _same_core(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) between similar paragraphs of a band that differ at their ends only.
+
+    Of the paragraphs with a core in common, the one with the fewest shingles is similar to each that is
+    similar to any, so that many versions of a passage take no more links than there are versions."""
+    own = members.join(sets.select(F.col("contents").alias("content"), "sets"), "content").select("band", "content", "sets")
+    rows = own.mapInArrow(_cores, "band long, content long, core long, shared long, n long")
+    key = ["band", "core", "shared"]
+    least = rows.groupBy(*key).agg(F.min(F.struct("n", "content")).alias("least"), F.count("*").alias("rows")).where("rows > 1")
+    alike = 100 * F.col("shared") >= SIMILAR * (F.col("n") + F.col("least.n") - F.col("shared"))
+    linked = rows.join(least, key).where(alike & (F.col("content") != F.col("least.content")))
+    return linked.select(F.col("least.content").alias("a"), F.col("content").alias("b")).distinct()
+
+
+def _crowded(met: DataFrame) -> DataFrame:
+    """The paragraphs (band, content) of bands in which more than two meet."""
     crowded = met.groupBy("band").agg(F.count("*").alias("others")).where("others > 1").select("band")
     members = met.join(crowded, "band", "left_semi")
-    members = members.select("band", F.col("b").alias("content")).unionByName(
+    return members.select("band", F.col("b").alias("content")).unionByName(
         members.groupBy("band").agg(F.min("a").alias("content"))
     )
+
+
+def _still_apart(met: DataFrame, joined: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
+    """Pairs (a, b) of a band that are in different components and may be similar.
+
+    One of the two is always outside the band's largest component, so the many versions of a passage
+    are not compared with each other again."""
+    members = _crowded(met)
     component = F.coalesce("component", "content").alias("component")
     rows = scratch.keep(
         members.join(joined.withColumnRenamed("node", "content"), "content", "left").select("band", "content", component)
@@ -139,7 +197,12 @@ def _still_apart(met: DataFrame, joined: DataFrame, sets: DataFrame, scratch: Sc
         .where("apart > 1")
         .drop("apart")
     )
-    sketches = sets.select(F.col("contents").alias("content"), (F.length("sets") / 8).cast("int").alias("n"), F.col("parities").alias("parity"))
+    parities = [c for c in sets.columns if c.startswith("parities")]
+    sketches = sets.select(
+        F.col("contents").alias("content"),
+        (F.length("sets") / 8).cast("int").alias("n"),
+        *parities,
+    )
     split = scratch.keep(rows.join(largest, "band").join(sketches, "content"))
     others = split.drop("largest").withColumn("part", F.pmod(F.xxhash64("content"), F.lit(_PARTS)))
     strays = split.where("component <> largest").select(
@@ -152,10 +215,12 @@ def _still_apart(met: DataFrame, joined: DataFrame, sets: DataFrame, scratch: Sc
         # Two strays meet twice, and once is enough.
         & ((F.col("component") == F.col("largest_")) | (F.col("content") < F.col("content_")))
         & (100 * F.least("n", "n_") >= SIMILAR * F.greatest("n", "n_"))
+    )
+    for parity in parities:
         # Of n + n_ shingles, similar sets have at most this share on one side only, and sets differ
         # in at least as many shingles as in parity bits.
-        & ((100 + SIMILAR) * F.bit_count(F.col("parity").bitwiseXOR(F.col("parity_"))) <= (100 - SIMILAR) * (F.col("n") + F.col("n_")))
-    )
+        differ = F.bit_count(F.col(parity).bitwiseXOR(F.col(f"{parity}_")))
+        meet &= (100 + SIMILAR) * differ <= (100 - SIMILAR) * (F.col("n") + F.col("n_"))
     return others.join(strays, meet).select(F.col("content").alias("a"), F.col("content_").alias("b")).distinct()
 
 
@@ -180,10 +245,11 @@ def _similar_contents(paragraphs: DataFrame, texts: DataFrame, scratch: Scratch)
     by_text = sample.groupBy(F.col("at.id").alias("id")).agg(F.collect_list(F.struct("content", "at.start")).alias("found"))
     by_text = by_text.select("id", F.col("found.content").alias("contents"), F.col("found.start").alias("starts"))
     read = texts.join(by_text.hint("merge"), "id").select("text", "contents", "starts")
-    sets = read.mapInArrow(_sets, "contents array<long>, sets array<binary>, parities array<long>")
-    sets = scratch.keep(sets.select(F.inline(F.arrays_zip("contents", "sets", "parities"))).dropDuplicates(["contents"]))
+    parities = ", ".join(f"{p} array<long>" for p in _PARITIES)
+    sets = read.mapInArrow(_sets, f"contents array<long>, sets array<binary>, {parities}")
+    sets = scratch.keep(sets.select(F.inline(F.arrays_zip(*sets.columns))).dropDuplicates(["contents"]))
     scratch.tidy()
-    joined = components(_verify(pairs, sets), scratch)
+    joined = components(_verify(pairs, sets).unionByName(_same_core(_crowded(met), sets)), scratch)
     apart = scratch.keep(_still_apart(met, joined, sets, scratch))
     return components(_verify(apart, sets).unionByName(joined.toDF("a", "b")), scratch)
 
