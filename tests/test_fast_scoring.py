@@ -5,7 +5,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tripwise.model import encoding, training
-from tripwise.plans import inputs
+from tripwise.plans import inputs, model
 
 
 @pytest.fixture(scope="module")
@@ -32,11 +32,22 @@ def test_vectors_equal_those_of_the_encoders(rows):
 
 
 def test_scores_equal_those_of_the_pipeline_in_fewer_steps(rows):
-    model = training.fit_tip_model(rows)
-    scored = training.probability_of_good_tip(model, _unseen(rows), ["n"])
-    piped = model.transform(_unseen(rows)).select("n", vector_to_array("probability")[1].alias("p"), F.col("prediction").alias("c"))
+    fitted = training.fit_tip_model(rows)
+    scored = training.probability_of_good_tip(fitted, _unseen(rows), ["n"])
+    piped = fitted.transform(_unseen(rows)).select("n", vector_to_array("probability")[1].alias("p"), F.col("prediction").alias("c"))
     pairs = scored.join(piped, "n").collect()
     assert len(pairs) == rows.count() > 0
     assert all(r.probability == r.p and r.prediction == r.c for r in pairs)
     steps, before = (df._jdf.queryExecution().optimizedPlan().toString().count("UDF(") for df in (scored, piped))
     assert 0 < steps < before / 2
+
+
+def test_model_jobs_have_their_methods_compiled(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(training, "load_or_train", lambda *_, **__: None)
+    spark.conf.set(model.METHOD_LIMIT, "65535")
+    model.tip_model(spark, small_dir)
+    assert spark.conf.get(model.METHOD_LIMIT) == "8000"
+    spark.conf.set(model.METHOD_LIMIT, "4000")
+    model.tip_model(spark, small_dir)
+    assert spark.conf.get(model.METHOD_LIMIT) == "4000"
+    spark.conf.unset(model.METHOD_LIMIT)

@@ -32,6 +32,8 @@ DRIFT_MONTHS = ("2021-01", "2023-01")
 MODEL_SETUP = f"tripwise-{__version__}-train{inputs.TRAINING_YEAR}"
 #: Months of trips that a retrained model learns from.
 RETRAINING_MONTHS = 12
+#: Spark's setting for the largest generated method, in bytes, and the size up to which the JVM compiles one.
+METHOD_LIMIT, COMPILED_BYTES = "spark.sql.codegen.hugeMethodLimit", 8000
 
 
 def tip_model(spark: SparkSession, data_dir: str) -> training.TrainedModel:
@@ -41,7 +43,16 @@ def tip_model(spark: SparkSession, data_dir: str) -> training.TrainedModel:
     return _stored_model(spark, data_dir, inputs.labelled_training_year(spark, data_dir), MODEL_SETUP, 0.7)
 
 
+def _keep_methods_compiled(spark: SparkSession) -> None:
+    """Have the session split generated methods that the JVM would interpret, as it does above 8000 bytes.
+
+    Deriving and scoring trips makes such methods, which are several times slower. Results stay the same."""
+    if int(spark.conf.get(METHOD_LIMIT)) > COMPILED_BYTES:
+        spark.conf.set(METHOD_LIMIT, str(COMPILED_BYTES))
+
+
 def _stored_model(spark: SparkSession, data_dir: str, labelled: DataFrame, setup: str, train_fraction: float) -> training.TrainedModel:
+    _keep_methods_compiled(spark)
     sources = [table_path(data_dir, t) for t in (*TRIP_TABLES, ZONES_TABLE)]
     key = files_signature(spark, sources, salt=f"{setup}-{training.setup()}")
     store = f"{shared_root(spark)}/tripwise/models"
